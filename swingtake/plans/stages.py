@@ -68,6 +68,23 @@ class StageStore:
             raise LookupError(f"stage {name} ({token}) has not completed")
         return self.spark.read.parquet(done["path"])
 
+    def ensure_artifact(self, name: str, token: str, write: Callable[[str], int]
+                        ) -> tuple[str, bool]:
+        """Return ``(path, reused)`` of a folder written by ``write(path)``.
+
+        ``write`` must fully write the folder (a saved model, a small table)
+        and return a row count to record; the marker follows it.
+        """
+        done = self.completed(name, token)
+        if done is not None:
+            return done["path"], True
+        path = f"{self.base}/{name}/{token}/attempt={uuid.uuid4().hex}"
+        n_rows = int(write(path))
+        marker = self.spark.createDataFrame([(name, token, path, n_rows)], _MARKER_SCHEMA)
+        marker.coalesce(1).write.mode("errorifexists").json(
+            f"{self._marker(name, token)}/attempt={uuid.uuid4().hex}")
+        return path, False
+
     def ensure(self, name: str, token: str, build: Callable[[], DataFrame],
                partition_by: Sequence[str] = ()) -> tuple[DataFrame, int, bool]:
         """Return ``(table, n_rows, reused)``, building the stage if needed."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins and
@@ -44,3 +47,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the shared work folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(work_root(spark) + "/rdd")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Functions run on executors (``mapInPandas``, stateful streaming) are
+    otherwise pickled by reference and need the package installed on every
+    worker; by value they only need NumPy, pandas and PySpark there.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
