@@ -416,10 +416,12 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     def level(df: DataFrame, col: str, name: str) -> DataFrame:
         est = df.where(F.col(col).isNotNull()).agg(
             F.percentile_approx(col, qs, 10000).alias("v"), F.count(F.lit(1)).alias("n"))
+        levels = F.array(*[F.lit(q) for q in qs])
         return (est.where(F.col("n") > 0)
                    .select(F.lit(name).alias("level"),
-                           F.posexplode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]), "v")))
-                   .select("level", F.col("col.0").alias("q"), F.col("col.1").alias("quantile_value")))
+                           F.posexplode("v").alias("i", "quantile_value"))
+                   .select("level", F.element_at(levels, F.col("i") + 1).alias("q"),
+                           "quantile_value"))
 
     return level(scored, "score", "pitch").unionByName(level(ranked, "decision_adv_per100", "batter"))
 
