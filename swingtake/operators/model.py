@@ -182,7 +182,7 @@ def predict(model: PipelineModel, df: DataFrame, keep=("src_order", "batter")) -
     """``keep`` columns and ``pred`` (runs per pitch) for every row of ``df``."""
     inputs = list(NUMERIC_INPUTS) + list(CATEGORICAL_INPUTS)
     cols = [c for c in keep if c in df.columns]
-    scored = model.transform(df.select(*cols, *inputs))
+    scored = model.transform(df.select(*[c for c in cols if c not in inputs], *inputs))
     return scored.select(*cols, F.col("prediction").alias("pred"))
 
 
