@@ -28,12 +28,12 @@ class DecisionChain:
     """Stage tables of the swing/take decision analysis for one data folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str, min_obs: int = MIN_OBS,
-                 ranges=DEFAULT_SEASON_RANGES):
+                 ranges=DEFAULT_SEASON_RANGES, root: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.min_obs = min_obs
         self.ranges = tuple(tuple(str(x) for x in r) for r in ranges)
-        self.store = StageStore(spark, "decisions")
+        self.store = StageStore(spark, "decisions", root=root)
         self.source_token = input_token(
             spark, [table_path(data_dir, "pitches"), table_path(data_dir, "run_expectancy")])
         self.counts: dict[str, int] = {}

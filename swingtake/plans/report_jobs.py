@@ -455,7 +455,11 @@ def decision_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     Each stage table is published only after it is completely written, so a
     restart after a stop skips finished stages and redoes the stopped one.
     """
-    chain = DecisionChain(spark, data_dir)
+    return refresh_chain(DecisionChain(spark, data_dir))
+
+
+def refresh_chain(chain: DecisionChain) -> DataFrame:
+    """Bring every stage of ``chain`` up to date, then build the observed boards."""
     chain.raw()
     chain.cleaned()
     chain.feature_table()

@@ -125,3 +125,23 @@ def test_landing_stream_matches_batch_and_survives_restart(spark):
     assert daily["n_records"] == 44
     sums = sj.latest_table(tables, "buckets", sj.BUCKET_SUMS_SCHEMA)
     assert sums.agg(F.sum("n_rows")).first()[0] == bounded.count()
+
+
+def test_refresh_resumes_after_a_stop(spark, small_dir):
+    from swingtake.plans.chain import DecisionChain
+    from swingtake.plans.report_jobs import refresh_chain
+
+    root = tempfile.mkdtemp(prefix="swingtake-refresh-", dir="/tmp")
+    stopped = DecisionChain(spark, small_dir, root=root)
+    stopped.raw()
+    stopped.cleaned()
+    assert stopped.reused == {"raw": False, "cleaned": False}
+    resumed = DecisionChain(spark, small_dir, root=root)
+    resumed.raw()
+    resumed.cleaned()
+    resumed.feature_table()
+    assert resumed.reused == {"raw": True, "cleaned": True, "features": False}
+    boards = refresh_chain(resumed).collect()
+    again = DecisionChain(spark, small_dir, root=root)
+    assert refresh_chain(again).collect() == boards
+    assert all(again.reused.values())
