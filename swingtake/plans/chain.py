@@ -24,6 +24,11 @@ from swingtake.sources.tables import (
 )
 
 
+# Cleaned-pitch columns kept in the feature stage for reports beyond the
+# feature rows (seasons, strike-zone discipline), so they need no second join.
+CARRIED = ("game_date", "pitch_zone")
+
+
 class DecisionChain:
     """Stage tables of the swing/take decision analysis for one data folder."""
 
@@ -77,15 +82,15 @@ class DecisionChain:
         return self._stage("cleaned", lambda: clean_pitches(self.pitches()))
 
     def feature_table(self) -> DataFrame:
-        """The feature stage: feature rows plus ``game_date`` for seasonal reports."""
+        """The feature stage: feature rows plus the ``CARRIED`` columns for other reports."""
         def build():
             valued, _ = with_run_value(self.cleaned(), self.pitches(), self.run_expectancy())
-            return decision_features(valued, self.min_obs, carry=("game_date",))
+            return decision_features(valued, self.min_obs, carry=CARRIED)
         return self._stage("features", build)
 
     def features(self) -> DataFrame:
         """One row per kept cleaned pitch with ``is_swing`` and ``decision_delta``."""
-        return self.feature_table().drop("game_date")
+        return self.feature_table().drop(*CARRIED)
 
     def bounded_count(self) -> int:
         return bounds_filter(self.pitches()).count()

@@ -381,6 +381,52 @@ FROM scored GROUP BY batter, stand, p_throws
 """
 
 
+def zone_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batter: chase and in-zone swing rates and the runs each habit costs.
+
+    The feed's zone is 1-9 inside the strike zone and 11-14 outside.  A chase
+    is a swing outside the zone; its cost is the decision cost of those
+    swings.  Takes inside the zone are costed the same way.
+    """
+    f = DecisionChain(spark, data_dir).feature_table()
+    inside = F.col("pitch_zone").between(1, 9)
+    outside = F.col("pitch_zone").between(11, 14)
+    swing = F.col("is_swing") == 1
+    per = f.groupBy("batter").agg(
+        F.count(F.lit(1)).alias("n_pitches"),
+        F.count(F.when(inside, 1)).alias("n_in_zone"),
+        F.count(F.when(outside, 1)).alias("n_out_zone"),
+        F.count(F.when(inside & swing, 1)).alias("_in_swings"),
+        F.count(F.when(outside & swing, 1)).alias("_out_swings"),
+        F.sum(F.when(outside & swing, F.col("decision_delta"))).alias("chase_runs"),
+        F.sum(F.when(inside & ~swing, F.col("decision_delta"))).alias("zone_take_runs"),
+    )
+    return per.select(
+        "batter", "n_pitches", "n_in_zone", "n_out_zone",
+        F.try_divide(F.col("_in_swings").cast("double"), F.col("n_in_zone")).alias("zone_swing_rate"),
+        F.try_divide(F.col("_out_swings").cast("double"), F.col("n_out_zone")).alias("chase_rate"),
+        "chase_runs", "zone_take_runs")
+
+
+ZONE_DISCIPLINE_SQL = "WITH " + KEPT_CTE + """,
+zoned AS (
+  SELECT f.*, c.pitch_zone FROM features f JOIN cleaned c ON f.src_order = c.src_order
+)
+SELECT batter, count(*) AS n_pitches,
+  count(CASE WHEN pitch_zone BETWEEN 1 AND 9 THEN 1 END) AS n_in_zone,
+  count(CASE WHEN pitch_zone BETWEEN 11 AND 14 THEN 1 END) AS n_out_zone,
+  CASE WHEN count(CASE WHEN pitch_zone BETWEEN 1 AND 9 THEN 1 END) > 0 THEN
+    CAST(count(CASE WHEN pitch_zone BETWEEN 1 AND 9 AND is_swing = 1 THEN 1 END) AS DOUBLE)
+    / count(CASE WHEN pitch_zone BETWEEN 1 AND 9 THEN 1 END) END AS zone_swing_rate,
+  CASE WHEN count(CASE WHEN pitch_zone BETWEEN 11 AND 14 THEN 1 END) > 0 THEN
+    CAST(count(CASE WHEN pitch_zone BETWEEN 11 AND 14 AND is_swing = 1 THEN 1 END) AS DOUBLE)
+    / count(CASE WHEN pitch_zone BETWEEN 11 AND 14 THEN 1 END) END AS chase_rate,
+  sum(CASE WHEN pitch_zone BETWEEN 11 AND 14 AND is_swing = 1 THEN decision_delta END) AS chase_runs,
+  sum(CASE WHEN pitch_zone BETWEEN 1 AND 9 AND is_swing = 0 THEN decision_delta END) AS zone_take_runs
+FROM zoned GROUP BY batter
+"""
+
+
 def base_out_regret(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed decision cost of swings and takes in each base-out state."""
     s = _pred_features(spark, data_dir)
