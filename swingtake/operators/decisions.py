@@ -91,22 +91,24 @@ def pitch_expected_values(kept: DataFrame, buckets: DataFrame,
     """Attach ``ev_swing``/``ev_take`` (own bucket or fallback) to every kept row.
 
     ``buckets`` should be frozen; it is broadcast when its row count allows.
-    Adds ``swing_own`` and ``take_own`` flags.
+    The two league fallbacks are one aggregate row read once and applied as
+    literals.  Adds ``swing_own`` and ``take_own`` flags.
     """
-    fallback = sparse_bucket_fallback(buckets)
+    fb = sparse_bucket_fallback(buckets).first()
+    fallback_swing = F.lit(fb["fallback_swing"]).cast("double")
+    fallback_take = F.lit(fb["fallback_take"]).cast("double")
     evs = bounded_broadcast(
         buckets.select(*[F.col(c).alias(f"_b_{c}") for c in BUCKET_KEY],
                        F.col("ev_swing").alias("_own_swing"), F.col("ev_take").alias("_own_take")),
         max_broadcast_rows)
     cond = [kept[c] == evs[f"_b_{c}"] for c in BUCKET_KEY]
-    joined = kept.join(evs, cond, "left").crossJoin(F.broadcast(fallback))
+    joined = kept.join(evs, cond, "left")
     return (joined
-            .withColumn("ev_swing", F.coalesce("_own_swing", "fallback_swing"))
-            .withColumn("ev_take", F.coalesce("_own_take", "fallback_take"))
+            .withColumn("ev_swing", F.coalesce(F.col("_own_swing"), fallback_swing))
+            .withColumn("ev_take", F.coalesce(F.col("_own_take"), fallback_take))
             .withColumn("swing_own", F.col("_own_swing").isNotNull())
             .withColumn("take_own", F.col("_own_take").isNotNull())
-            .drop(*[f"_b_{c}" for c in BUCKET_KEY], "_own_swing", "_own_take",
-                  "fallback_swing", "fallback_take", "n_swing_buckets", "n_take_buckets"))
+            .drop(*[f"_b_{c}" for c in BUCKET_KEY], "_own_swing", "_own_take"))
 
 
 def decision_regret_columns(df: DataFrame) -> DataFrame:

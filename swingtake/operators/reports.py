@@ -54,11 +54,11 @@ def with_scores(df: DataFrame, value: str = "decision_delta") -> DataFrame:
     """Add ``pred`` (100 x value), ``league_mean`` and the rounded ``score``.
 
     The league mean is over all non-null ``pred`` of ``df``, every batter
-    included; it is a one-row aggregate joined back by broadcast.
+    included; it is one aggregate value, read once and applied as a literal.
     """
     scored = df.withColumn("pred", F.col(value).cast("double") * F.lit(100.0))
-    league = scored.agg(F.avg("pred").alias("league_mean"))
-    return (scored.crossJoin(F.broadcast(league))
+    league = scored.agg(F.avg("pred")).first()[0]
+    return (scored.withColumn("league_mean", F.lit(league).cast("double"))
                   .withColumn("score", round_hundredths(F.col("pred") - F.col("league_mean"))))
 
 
@@ -101,11 +101,9 @@ def rank_batters(means: DataFrame, min_pitches: int = MIN_PITCHES,
 
 def top_and_bottom(ranked: DataFrame, top_n: int = TOP_N) -> DataFrame:
     """Rows ``board`` 'top' (ranks 1..top_n) and 'bottom' (last top_n ranks)."""
-    total = ranked.agg(F.count(F.lit(1)).alias("_total"))
-    with_total = ranked.crossJoin(F.broadcast(total))
+    total = ranked.count()
     top = ranked.where(F.col("rank") <= top_n).withColumn("board", F.lit("top"))
-    bottom = (with_total.where(F.col("rank") > F.col("_total") - top_n)
-                        .drop("_total").withColumn("board", F.lit("bottom")))
+    bottom = ranked.where(F.col("rank") > total - top_n).withColumn("board", F.lit("bottom"))
     cols = ["board", "rank", "batter", "batter_name", "decision_adv_per100"]
     return top.select(*cols).unionByName(bottom.select(*cols))
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swingtake.session import ensure_checkpoint_dir
+
 # Largest lookup broadcast to every executor (rows).  The lookups here have a
 # few dozen narrow columns, so this keeps a broadcast well under 100 MB.
 DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
@@ -23,6 +25,7 @@ def freeze(df: DataFrame) -> DataFrame:
     The checkpoint goes to ``spark.checkpoint.dir`` so a lost executor does
     not force the aggregation behind it to run again.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
