@@ -69,9 +69,13 @@ def qualified_batters(features: DataFrame, min_pitches: int = MIN_PITCHES) -> Da
 
 
 def qualified_pitches(features: DataFrame, min_pitches: int = MIN_PITCHES) -> DataFrame:
-    """Rows of qualified batters; a left semi join on the per-batter table."""
-    return features.join(qualified_batters(features, min_pitches).select("batter"),
-                         "batter", "left_semi").select(*features.columns)
+    """Rows of qualified batters; a left semi join on the per-batter table.
+
+    The qualified list has one row per batter; it is frozen and broadcast
+    when small enough.
+    """
+    qualified = small_lookup(qualified_batters(features, min_pitches).select("batter"))
+    return features.join(qualified, "batter", "left_semi").select(*features.columns)
 
 
 def batter_mean_scores(scored: DataFrame, players: DataFrame) -> DataFrame:

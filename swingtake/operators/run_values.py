@@ -29,11 +29,14 @@ def next_state_delta(pitches: DataFrame, run_expectancy: DataFrame,
                      deduplicate: bool = True) -> DataFrame:
     """Change in run expectancy from each pitch's state to the next pitch's.
 
-    The window is partitioned by half-inning (a few dozen pitches each), so
-    the shuffle spreads evenly.  The last pitch of a half-inning moves to an
-    expectancy of 0.  Runs scored are not added.
+    The windows are partitioned by pitch key and by half-inning (a few dozen
+    pitches each), so the work spreads evenly.  The last pitch of a
+    half-inning moves to an expectancy of 0.  Runs scored are not added.
     """
-    base = first_delivered(pitches) if deduplicate else pitches
+    # Both windows (pitch key, half-inning) are clustered on game_pk, so one
+    # shuffle on the game (a few hundred pitches, never skewed) serves both.
+    by_game = pitches.repartition("game_pk")
+    base = first_delivered(by_game) if deduplicate else by_game
     w = Window.partitionBy(*HALF_INNING).orderBy("at_bat_number", "pitch_number")
     staged = (base.select("src_order", *PITCH_KEY, *[c for c in HALF_INNING if c != "game_pk"],
                           base_out_state().alias("pre_state"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swingtake.functions import base_out_state, count_label, count_slot, grid_cell, swing_flag
@@ -343,10 +343,11 @@ HAVING count(*) >= 2
 
 def late_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from game to landing, split into first deliveries and re-deliveries."""
-    p = tables.read_pitches(spark, data_dir)
-    firsts = p.groupBy(*tables.PITCH_KEY).agg(F.min("src_order").alias("_first"))
-    tagged = p.join(firsts, list(tables.PITCH_KEY), "inner").withColumn(
-        "_is_first", F.col("src_order") == F.col("_first"))
+    p = tables.read_pitches(spark, data_dir).select(*tables.PITCH_KEY, "src_order",
+                                                    "game_date", "loaded_at")
+    # One shuffle on the pitch key (a handful of records each) marks first deliveries.
+    first = F.min("src_order").over(Window.partitionBy(*tables.PITCH_KEY))
+    tagged = p.withColumn("_is_first", F.col("src_order") == first)
     lag = F.datediff(F.to_date("loaded_at"), F.col("game_date")).cast("int")
     return tagged.groupBy(lag.alias("lag_days")).agg(
         F.count(F.lit(1)).alias("n_records"),
