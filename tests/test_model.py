@@ -193,3 +193,20 @@ def test_single_split_attribution(spark):
     phi = ex.attributions(np.array([[0.0], [1.0]]), paths, tables)
     assert paths.base_value == pytest.approx(2.0)
     assert phi[:, 0].tolist() == pytest.approx([-1.0, 3.0])
+
+
+def test_grouped_cross_validation_partitions_rows(spark, data_root):
+    from swingtake.plans.model_jobs import ModelChain
+
+    chain = ModelChain(spark, f"{data_root}/sf0.1",
+                       settings=mdl.BoostSettings(n_trees=3, max_depth=3, learning_rate=0.3))
+    folds = chain.fold_results().orderBy("fold").collect()
+    assert [r["fold"] for r in folds] == [0, 1, 2, 3, 4]
+    assert sum(r["n_test"] for r in folds) == chain.features().count()
+    assignment = chain.folds()
+    assert assignment.groupBy("batter").count().where(F.col("count") > 1).count() == 0
+    assert sum(r["n_batters"] for r in folds) == assignment.count()
+    maes = [r["mae"] for r in folds]
+    assert all(math.isfinite(m) and m >= 0 for m in maes)
+    summary = chain.fold_results().agg(F.avg("mae").alias("m"), F.stddev_pop("mae").alias("s")).first()
+    assert min(maes) <= summary["m"] <= max(maes) and summary["s"] >= 0
