@@ -23,6 +23,7 @@ from swingtake.operators.ordering import positions
 from swingtake.operators.small import bounded_broadcast
 from swingtake.plans.chain import DecisionChain
 from swingtake.plans.report_jobs import default_lookup_name
+from swingtake.plans.sql import KEPT_CTE
 from swingtake.plans.stages import StageStore, derive_token
 from swingtake.session import work_root
 
@@ -143,6 +144,14 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.select("src_order", mdl.design_array(wide, prep).alias("features"))
 
 
+STANDARD_SCALE_SQL = ("WITH " + KEPT_CTE + ", st AS (SELECT avg(release_speed) AS m_release_speed, stddev_pop(release_speed) AS s_release_speed, avg(release_spin_rate) AS m_release_spin_rate, stddev_pop(release_spin_rate) AS s_release_spin_rate, avg(release_extension) AS m_release_extension, stddev_pop(release_extension) AS s_release_extension, avg(plate_x) AS m_plate_x, stddev_pop(plate_x) AS s_plate_x, avg(plate_z) AS m_plate_z, stddev_pop(plate_z) AS s_plate_z, avg(balls) AS m_balls, stddev_pop(balls) AS s_balls, avg(strikes) AS m_strikes, stddev_pop(strikes) AS s_strikes, avg(outs_when_up) AS m_outs_when_up, stddev_pop(outs_when_up) AS s_outs_when_up FROM features) "
+                      "SELECT src_order, (CAST(release_speed AS DOUBLE) - m_release_speed) / CASE WHEN s_release_speed IS NULL OR s_release_speed = 0 THEN 1 ELSE s_release_speed END AS num__release_speed, (CAST(release_spin_rate AS DOUBLE) - m_release_spin_rate) / CASE WHEN s_release_spin_rate IS NULL OR s_release_spin_rate = 0 THEN 1 ELSE s_release_spin_rate END AS num__release_spin_rate, (CAST(release_extension AS DOUBLE) - m_release_extension) / CASE WHEN s_release_extension IS NULL OR s_release_extension = 0 THEN 1 ELSE s_release_extension END AS num__release_extension, (CAST(plate_x AS DOUBLE) - m_plate_x) / CASE WHEN s_plate_x IS NULL OR s_plate_x = 0 THEN 1 ELSE s_plate_x END AS num__plate_x, (CAST(plate_z AS DOUBLE) - m_plate_z) / CASE WHEN s_plate_z IS NULL OR s_plate_z = 0 THEN 1 ELSE s_plate_z END AS num__plate_z, (CAST(balls AS DOUBLE) - m_balls) / CASE WHEN s_balls IS NULL OR s_balls = 0 THEN 1 ELSE s_balls END AS num__balls, (CAST(strikes AS DOUBLE) - m_strikes) / CASE WHEN s_strikes IS NULL OR s_strikes = 0 THEN 1 ELSE s_strikes END AS num__strikes, (CAST(outs_when_up AS DOUBLE) - m_outs_when_up) / CASE WHEN s_outs_when_up IS NULL OR s_outs_when_up = 0 THEN 1 ELSE s_outs_when_up END AS num__outs_when_up FROM features CROSS JOIN st")
+
+ONE_HOT_ENCODE_SQL = ("WITH " + KEPT_CTE + ", slots AS (SELECT 'pitch_type' AS source_column, v, CAST(row_number() OVER (ORDER BY v NULLS LAST) - 1 AS INTEGER) AS slot FROM (SELECT DISTINCT pitch_type AS v FROM features) UNION ALL SELECT 'stand' AS source_column, v, CAST(row_number() OVER (ORDER BY v NULLS LAST) - 1 AS INTEGER) AS slot FROM (SELECT DISTINCT stand AS v FROM features) UNION ALL SELECT 'p_throws' AS source_column, v, CAST(row_number() OVER (ORDER BY v NULLS LAST) - 1 AS INTEGER) AS slot FROM (SELECT DISTINCT p_throws AS v FROM features)) SELECT f.src_order, s.source_column, s.slot, 'cat__' || s.source_column || '_' || coalesce(s.v, 'nan') AS slot_name FROM features f JOIN slots s ON s.source_column = 'pitch_type' AND f.pitch_type IS NOT DISTINCT FROM s.v UNION ALL SELECT f.src_order, s.source_column, s.slot, 'cat__' || s.source_column || '_' || coalesce(s.v, 'nan') AS slot_name FROM features f JOIN slots s ON s.source_column = 'stand' AND f.stand IS NOT DISTINCT FROM s.v UNION ALL SELECT f.src_order, s.source_column, s.slot, 'cat__' || s.source_column || '_' || coalesce(s.v, 'nan') AS slot_name FROM features f JOIN slots s ON s.source_column = 'p_throws' AND f.p_throws IS NOT DISTINCT FROM s.v")
+
+EXPLAIN_SAMPLE_SQL = "WITH " + KEPT_CTE + " SELECT * FROM features ORDER BY src_order LIMIT 10000"
+
+
 def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batters assigned to five folds of balanced size, no batter in two folds."""
     return assign_folds(DecisionChain(spark, data_dir).features(), "batter", N_FOLDS)
