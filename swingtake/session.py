@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+import tempfile
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -24,14 +25,24 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def _single_process(master: str) -> bool:
+    """Whether driver and executors are one JVM and so share local folders."""
+    return master == "local" or master.startswith("local[")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Stage tables, checkpoints, models and streaming state live below it, so
     it must be a folder every executor can reach (HDFS, S3, a shared mount).
+    Only a session that runs inside one local JVM gets a temporary folder when
+    none is set; on a cluster a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        context = spark.sparkContext
+        if not context.getCheckpointDir() and _single_process(context.master):
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="swingtake-work-"))
         current = spark.sparkContext.getCheckpointDir()
         if current:
             # SparkContext appends a per-application id; stages outlive it.
