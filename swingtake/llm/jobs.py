@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swingtake.llm import bpe, packing, token_blocks
+from swingtake.llm import bpe, packing, token_blocks, toxicity
 from swingtake.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -46,3 +46,26 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2(F.col("ids"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+HELD_OUT_FOLDS = 5
+
+
+def _held_out():
+    """One document in five never lends its label to a model."""
+    return F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_FOLDS == 0
+
+
+def fitted_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of a folder's labelled documents, without the held-out ones."""
+    labels = _read(spark, data_dir, "labels").select("doc_id", "toxic").where(~_held_out())
+    return toxicity.fit(_read(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    model = fitted_toxicity(spark, data_dir)
+    return (docs.select("doc_id", _held_out().alias("held_out"),
+                        toxicity.toxicity(docs, "text", model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
