@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swingtake.llm import bpe, packing, token_blocks, toxicity
+from swingtake.llm import bpe, packing, shingle_join, token_blocks, toxicity
 from swingtake.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -69,3 +69,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return (docs.select("doc_id", _held_out().alias("held_out"),
                         toxicity.toxicity(docs, "text", model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share at least 0.8 of their five-word shingles."""
+    return shingle_join.similar_documents(_read(spark, data_dir, "documents"))
