@@ -11,7 +11,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swingtake.llm import bpe, packing, shingle_join, token_blocks, toxicity
+from swingtake.llm import (
+    bpe,
+    near_vectors,
+    packing,
+    shingle_join,
+    token_blocks,
+    top_k,
+    toxicity,
+    warc,
+)
 from swingtake.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -74,3 +83,26 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that share at least 0.8 of their five-word shingles."""
     return shingle_join.similar_documents(_read(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best partners of every fiftieth vector among all others."""
+    found = top_k.top_k(_read(spark, data_dir, "embeddings"), F.col("id") % 50 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all vectors that are nearly equal in direction."""
+    return near_vectors.near_vectors(_read(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, normalise the archives, and describe every record from them.
+
+    Digest and length of a stored payload are taken from the payload itself.
+    """
+    archives = warc.normalise_archives(warc.write_archives(_read(spark, data_dir, "pages")))
+    records = warc.read_archives(spark, archives)
+    return records.select(
+        "page_id", F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
