@@ -15,6 +15,7 @@ from swingtake.llm import (
     bpe,
     near_vectors,
     packing,
+    personal_data,
     shingle_join,
     token_blocks,
     top_k,
@@ -106,3 +107,9 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         "page_id", F.coalesce(F.octet_length("payload"), "payload_bytes").cast("long").alias("payload_bytes"),
         F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in all documents."""
+    found = personal_data.personal_data(_read(spark, data_dir, "documents"))
+    return found.withColumn("base", F.sha2(F.col("base"), 256)).withColumnRenamed("base", "base_sha256")
