@@ -20,6 +20,7 @@ from swingtake.llm import (
     token_blocks,
     top_k,
     toxicity,
+    url_templates,
     warc,
 )
 from swingtake.sources.tables import table_path
@@ -113,3 +114,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find personal data in all documents."""
     found = personal_data.personal_data(_read(spark, data_dir, "documents"))
     return found.withColumn("base", F.sha2(F.col("base"), 256)).withColumnRenamed("base", "base_sha256")
+
+
+# Hosts and paths that may or may not enter the corpus.
+URL_RULES = (
+    url_templates.Rule("allow", "com", "/"),
+    url_templates.Rule("block", "example.com", "/en/"),
+    url_templates.Rule("allow", "www.example.com", "/en/"),
+    url_templates.Rule("block", "net", "/es/"),
+    url_templates.Rule("block", "net", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the URL of every page."""
+    pages = _read(spark, data_dir, "pages").select("page_id", "url")
+    return url_templates.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")

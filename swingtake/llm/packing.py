@@ -123,6 +123,12 @@ def _pack_group(rows: pd.DataFrame, size: int, turn: int) -> pd.DataFrame:
     return rows.assign(settled=certified | (filled == size))
 
 
+def _packer(size: int, turn: int):
+    def pack(rows: pd.DataFrame) -> pd.DataFrame:
+        return _pack_group(rows, size, turn)
+    return pack
+
+
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_LENGTH,
                 group_pieces: int = GROUP_PIECES, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` of 1 to ``size``.
@@ -148,11 +154,8 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_LENGTH,
         # Whole sequences move, so a group can fall back on what it was dealt.
         groups = parts_for(n, group_pieces)
         dealt = open_rows.withColumn("dealt", F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(groups)))
-
-        def pack(group: pd.DataFrame, turn: int = turn) -> pd.DataFrame:
-            return _pack_group(group, size, turn)
-
-        rows = settle(dealt.groupBy("dealt").applyInPandas(pack, dealt.schema), f"packing-{turn + 1}")
+        rows = settle(dealt.groupBy("dealt").applyInPandas(_packer(size, turn), dealt.schema),
+                      f"packing-{turn + 1}")
         done.append(rows.where("settled"))
         open_rows = rows.where("NOT settled")
     packed = open_rows

@@ -165,6 +165,21 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["row", *[f"n_{k}" for k in BASE_KINDS], "base", "tokens", "patterns"])
 
 
+def _found(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return settle(docs.select(F.col(id_column).alias("row"), text_column).mapInArrow(
+        _find, f"row {docs.schema[id_column].dataType.simpleString()}, "
+        + ", ".join(f"n_{k} long" for k in BASE_KINDS) + ", base string, tokens array<string>, patterns array<int>"),
+        "personal-data")
+
+
+def _accepted(found: DataFrame) -> list[int]:
+    """Fit the label model and the classifier on the votes of all documents."""
+    # At most two kinds times three votes for each labeler.
+    seen = found.select(F.explode("patterns").alias("p")).groupBy("p").count().collect()
+    return fit_patterns(np.array([r["p"] for r in seen], dtype=np.int64),
+                        np.array([r["count"] for r in seen], dtype=float)).tolist()
+
+
 def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Find personal data in every text; null counts as empty.
 
@@ -173,15 +188,8 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``kind:start:end`` in code points, ordered by kind and start, comma-joined.
     """
     ship_package(docs.sparkSession)
-    found = settle(docs.select(F.col(id_column).alias("row"), text_column).mapInArrow(
-        _find, f"row {docs.schema[id_column].dataType.simpleString()}, "
-        + ", ".join(f"n_{k} long" for k in BASE_KINDS) + ", base string, tokens array<string>, patterns array<int>"),
-        "personal-data")
-    # At most two kinds times three votes for each labeler.
-    seen = found.select(F.explode("patterns").alias("p")).groupBy("p").count().collect()
-    accepted = fit_patterns(np.array([r["p"] for r in seen], dtype=np.int64),
-                            np.array([r["count"] for r in seen], dtype=float))
-    good = F.array(*[F.lit(int(p)) for p in accepted]) if len(accepted) else F.array().cast("array<int>")
+    found = _found(docs, id_column, text_column)
+    good = F.array(*map(F.lit, _accepted(found))).cast("array<int>")
     kept = F.filter("tokens", lambda t, i: F.array_contains(good, F.get("patterns", i)))
     others = F.array_join(kept, ",")
     return found.select(
@@ -189,24 +197,27 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.concat_ws(",", F.nullif("base", F.lit("")), F.nullif(others, F.lit(""))).alias("spans"))
 
 
-def masked(df: DataFrame, text: Column | str, spans: Column | str) -> Column:
-    """The text with every span replaced by its kind in brackets; overlapping spans become one."""
-    ship_package(df.sparkSession)
+def mask(text: str | None, accepted: frozenset[int]) -> str | None:
+    """``text`` with every span replaced by its kind in brackets; overlapping spans become one."""
+    if not text:
+        return text
+    spans = base_spans(text)
+    spans += [t[:3] for t in other_tokens(text, spans) if t[3] in accepted]
+    parts, done = [], 0
+    for start, end, kind in sorted((s, e, k) for k, s, e in spans):
+        if start >= done:
+            parts += [text[done:start], f"[{kind.upper()}]"]
+        done = max(done, end)
+    return "".join(parts) + text[done:]
+
+
+def masked_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Column:
+    """The texts of ``docs`` without the personal data that ``personal_data`` finds."""
+    ship_package(docs.sparkSession)
+    accepted = frozenset(_accepted(_found(docs, id_column, text_column)))
 
     @F.arrow_udf("string")
-    def mask(texts: pa.Array, written: pa.Array) -> pa.Array:
-        out = []
-        for value, listed in zip(texts, written.to_pylist()):
-            text = value.as_py()
-            if text is not None and listed:
-                parts, done = [], 0
-                for start, end, kind in sorted((int(s), int(e), k) for k, s, e in
-                                               (x.split(":") for x in listed.split(","))):
-                    if start >= done:
-                        parts += [text[done:start], f"[{kind.upper()}]"]
-                    done = max(done, end)
-                text = "".join(parts) + text[done:]
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    return mask(text, spans)
+    def masked(texts: pa.Array) -> pa.Array:
+        return pa.array((mask(t.as_py(), accepted) for t in texts), pa.string())
+
+    return masked(text_column)
