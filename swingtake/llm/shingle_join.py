@@ -3,7 +3,8 @@
 Two sets of shingles with a Jaccard similarity of at least 0.8 differ in at most
 a quarter of the smaller set.  The universe of shingles is hashed into more
 segments than that, so some segment that is not empty holds the same shingles in
-both documents, and its contents are a key both share.  Sizes fall into bands
+both documents, and its contents are a key both share.  A document has more such
+segments than it needs and does without its most frequent keys.  Sizes fall into bands
 with their own number of segments.  Where documents are short a segment also
 lends the keys of its one-deletion neighbourhood; it then stands for two
 differences, and fewer, longer segments do.  The number of segments of a band is
@@ -19,6 +20,7 @@ from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +30,10 @@ from swingtake.llm.runtime import settle, ship_package
 from swingtake.operators.small import bounded_broadcast
 
 WORDS = 5                   # words of a shingle
+LARGE_FAMILY = 64           # documents; larger families are compared in blocks
+BLOCK_DOCS = 500
 SHORT = 48                  # sets below this size use one-deletion neighbourhoods
+_COLUMNS = 4096             # shingles of a block looked at together
 _U = np.uint64
 _TABLE = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)
 _BASE = _U(0x9E3779B97F4A7C15)
@@ -119,34 +124,44 @@ def cheapest_plan(found: np.ndarray) -> int:
     return len(PLANS) - 1
 
 
-def keys(found: np.ndarray, plans: dict[int, int]) -> np.ndarray:
-    """The join keys of a set, for its own band and for those of smaller partners."""
+def keys(found: np.ndarray, plans: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The join keys of a set, and for each how many keys of its kind the set can do without.
+
+    A set has keys in its own band, and in those of smaller partners.  Only as
+    many of its own as partners may differ in, and one, have to find a smaller or
+    equal partner's match, so some are spare; keys for smaller partners only wait
+    to be found and are marked -1.
+    """
     n = len(found)
-    if n < BANDS[0]:
-        return np.zeros(0, np.int64)
-    out = []
+    out, spare = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
     mixed = _mix(found + _BASE)
+    own = bisect_right(BANDS, n) - 1
     lowest = max(0, bisect_right(BANDS, -(-4 * n // 5)) - 1)
-    for band in range(lowest, bisect_right(BANDS, n)):
+    for band in range(lowest, own + 1):
         if band not in plans:       # no document of that size
             continue
         number = segments(band, plans[band])
         salt = _mix(np.array([band + 1], np.uint64))[0]
+        free = 0
         if not number:
-            out.append(_mix(mixed + salt))
-            continue
-        place = found % _U(number)
-        order = np.argsort(place)
-        place, parts = place[order], mixed[order]
-        first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-        sums = np.add.reduceat(parts, first)
-        marks = _mix(place[first] + salt)
-        out.append(_mix(sums + marks))
-        if BANDS[band] < SHORT:
-            sizes = np.diff(np.append(first, n))
-            left = np.repeat(sums + marks, sizes) - parts
-            out.append(_mix(left[np.repeat(sizes, sizes) > 1]))
-    return _distinct(np.concatenate(out)).view(np.int64) if out else np.zeros(0, np.int64)
+            here = _mix(mixed + salt)
+            free = n - n // 4 - 1
+        else:
+            place = found % _U(number)
+            order = np.argsort(place)
+            place, parts = place[order], mixed[order]
+            first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
+            sums = np.add.reduceat(parts, first) + _mix(place[first] + salt)
+            here = _mix(sums)
+            if BANDS[band] < SHORT:
+                sizes = np.diff(np.append(first, n))
+                left = np.repeat(sums, sizes) - parts
+                here = _distinct(np.concatenate((here, _mix(left[np.repeat(sizes, sizes) > 1]))))
+            else:
+                free = len(first) - n // 4 - 1
+        out.append(here)
+        spare.append(np.full(len(here), free if band == own else -1, np.int32))
+    return np.concatenate(out).view(np.int64), np.concatenate(spare)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,6 +214,67 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                   .mapInArrow(_jaccard_links, "a long, b long"), "shingle-links")
 
 
+def _family_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Each document with the smallest one it hangs together with, all compared with all."""
+    ids, found = rows["id"].to_numpy(), [shingles(t) for t in rows["text"]]
+    sizes = np.array([len(x) for x in found])
+    owner = np.repeat(np.arange(len(ids)), sizes)
+    _, token, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    # Shingles of one document only add nothing to the intersections.
+    owner, number = owner[counts[token] > 1], (np.cumsum(counts > 1) - 1)[token[counts[token] > 1]]
+    order = np.argsort(number, kind="stable")
+    owner, number = owner[order], number[order]
+    common = np.zeros((len(ids), len(ids)), np.float32)
+    for low in range(0, int(number[-1]) + 1 if len(number) else 0, _COLUMNS):
+        part = slice(*np.searchsorted(number, (low, low + _COLUMNS)))
+        has = np.zeros((len(ids), _COLUMNS), np.float32)
+        has[owner[part], number[part] - low] = 1
+        common += has @ has.T
+    near = 100 * common >= 80 * (sizes[:, None] + sizes[None, :] - common)
+    root = ids.copy()
+    while True:
+        lower = np.minimum(root, np.where(near, root[None, :], np.iinfo(np.int64).max).min(axis=1))
+        if (lower == root).all():
+            return pd.DataFrame({"a": root, "b": ids})[root < ids]
+        root = lower
+
+
+def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links that connect all similar documents among those with a common key.
+
+    Documents whose keys lead to the same first document form a family.  Those of
+    large families are compared block by block, and others pair by pair, so that a
+    crowd of variants of one text is not written out as pairs.
+    """
+    family = settle(members.groupBy("id").agg(F.min("first").alias("family")), "shingle-families")
+    for _ in range(2):      # the first document may lead on to another one
+        onward = family.select(F.col("id").alias("family"), F.col("family").alias("next"))
+        family = settle(family.join(onward, "family").select("id", F.col("next").alias("family")), "shingle-families")
+    sizes = family.groupBy("family").agg(F.count(F.lit(1)).alias("size"))
+    placed = settle(members.select("key", "id", "asks").join(family.join(sizes, "family"), "id"), "shingle-members")
+    large = F.col("size") > LARGE_FAMILY
+    x, y = (placed.select("key", *[F.col(c).alias(c + n) for c in ("id", "asks", "family", "size")]) for n in "xy")
+    pairs = (x.where(F.col("sizex") <= LARGE_FAMILY).join(y.where(F.col("sizey") <= LARGE_FAMILY), "key")
+             .where("idx < idy AND (asksx OR asksy)").select(F.col("idx").alias("a"), F.col("idy").alias("b")).distinct())
+    # Families that meet in a key, at least one of them large, by blocks of their documents.
+    blocks = F.ceil(F.col("size") / BLOCK_DOCS).cast("int")
+    of_key = placed.groupBy("key", "family").agg(F.first("size").alias("size"))
+    f, g = (of_key.select("key", F.col("family").alias("f" + n), blocks.alias("n" + n), large.alias("l" + n)) for n in "xy")
+    meetings = (f.where("lx").join(g, "key").where("NOT ly OR fx <= fy").select("fx", "nx", "fy", "ny").distinct()
+                .withColumn("bx", F.explode(F.sequence(F.lit(0), F.col("nx") - 1)))
+                .withColumn("by", F.explode(F.sequence(F.lit(0), F.col("ny") - 1)))
+                .where("fx != fy OR bx <= by").withColumn("meeting", F.xxhash64("fx", "bx", "fy", "by")))
+    sides = (meetings.select("meeting", F.col("fx").alias("family"), F.col("bx").alias("block"))
+             .union(meetings.select("meeting", "fy", "by")).distinct())
+    dealt = (family.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+             .select("id", "family", "block"))
+    wanted = settle(dealt.join(sides, ["family", "block"]).select("meeting", "id"), "family-meetings")
+    ids = bounded_broadcast(settle(wanted.select(F.col("id").alias("doc_id")).distinct(), "family-ids"))
+    crowds = (wanted.join(texts.join(ids, "doc_id", "leftsemi").withColumnRenamed("doc_id", "id"), "id")
+              .groupBy("meeting").applyInPandas(_family_links, "a long, b long"))
+    return _verify(pairs, texts).unionByName(settle(crowds, "family-links"))
+
+
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -225,32 +301,27 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for at in range(0, len(ids), 500):
-                found = [keys(shingles(t.as_py()), plans) for t in batch.column(1)[at:at + 500]]
+                found, spare = zip(*(keys(shingles(t.as_py()), plans) for t in batch.column(1)[at:at + 500]))
                 yield pa.RecordBatch.from_pydict({
-                    "key": np.concatenate(found),
-                    "id": np.repeat(ids[at:at + 500], [len(k) for k in found])})
+                    "key": np.concatenate(found), "id": np.repeat(ids[at:at + 500], [len(k) for k in found]),
+                    "spare": np.concatenate(spare)})
 
     copies = bounded_broadcast(settle(
         sets.join(classes.select(*same, "first_id"), same)
         .where(F.col("doc_id") != F.col("first_id")).select("doc_id").distinct(), "shingle-copies"))
     firsts = texts.where("doc_id IS NOT NULL").join(copies, "doc_id", "leftanti")
     shared = Window.partitionBy("key")
-    members = settle(firsts.mapInArrow(keys_of, "key long, id long")
-                     .withColumns({"first": F.min("id").over(shared), "last": F.max("id").over(shared)})
-                     .where("first < last").select("key", "id", "first"), "shingle-keys")
-    # First every document against the first one of each key ...
-    tried = members.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = _verify(tried, texts)
-    # ... then what is left: documents of one key that are not yet in one component.
-    groups = components(links)
-    placed = settle(members.join(groups, "id", "left")
-                    .select("key", "id", "first", F.coalesce("component", "id").alias("group")), "shingle-groups")
-    of_first = placed.where("id = first").select("key", F.col("group").alias("first_group")).distinct()
-    apart = placed.join(of_first, "key").where("group != first_group")
-    rest = (apart.select("key", F.col("id").alias("x"), F.col("group").alias("x_group"))
-            .join(placed, "key").where("id != first AND group != x_group")
-            .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
-    links = links.unionByName(_verify(rest, texts))
+    met = (firsts.mapInArrow(keys_of, "key long, id long, spare int")
+           .withColumns({"first": F.min("id").over(shared), "last": F.max("id").over(shared),
+                         "n": F.count(F.lit(1)).over(shared)})
+           .where("first < last").drop("last"))
+    # The most frequent keys of a document are the spare ones: common passages find nobody.
+    common_first = Window.partitionBy("id", F.col("spare") < 0).orderBy(F.desc("n"), "key")
+    ranked = settle(met.withColumn("asks", (F.col("spare") >= 0) & (F.row_number().over(common_first) > F.col("spare")))
+                    .drop("n", "spare"), "shingle-keys")
+    asked = ranked.where("asks").select("key").distinct()
+    members = settle(ranked.join(asked, "key", "leftsemi"), "shingle-members")
+    links = _links(members, texts)
     reach = components(links).withColumnRenamed("id", "first_id")
     placed_classes = classes.join(reach, "first_id", "left").select(
         *same, F.coalesce("component", "first_id").alias("component_id"))
