@@ -22,7 +22,7 @@ CHUNK = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 # Splitting at single spaces is exact unless a space has white space on both sides.
 _WIDE_GAP = re.compile(f" (?:[{WHITE}]|\\Z)")
 _PUNCTUATION = ".,;:!?"
-MAX_KEPT = 700_000          # distinct chunks a worker keeps
+MAX_KEPT = 500_000          # distinct chunks a worker keeps
 _MAX_KEPT_LENGTH = 48       # longer chunks hardly ever repeat
 
 Encode = Callable[[str], list[int]]

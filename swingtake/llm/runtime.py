@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swingtake.session import work_root
 
+BATCH_ROWS = 1000           # rows that go to Python at once; texts can be long
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _PACKAGE = Path(__file__).resolve().parent.parent
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to every Python worker, once per application."""
+    """Send this package to every Python worker, once per application, and keep batches small."""
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
     context = spark.sparkContext
     if getattr(context, "_swingtake_on_workers", False):
         return
