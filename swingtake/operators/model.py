@@ -5,7 +5,8 @@ standard deviations of the numeric inputs, distinct values of the
 categories) and frozen into a ``SQLTransformer`` statement, so the fitted
 scaler and one-hot encoder are plain JVM expressions that save, load and run
 with the trees as one ``PipelineModel``.  Slot names follow the
-``num__<column>`` / ``cat__<column>_<value>`` convention.
+``num__<column>`` / ``cat__<column>_<value>`` convention.  Values can hold any
+text, so the column of a category slot spells its value in hexadecimal digits.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ NUMERIC_INPUTS = ("release_speed", "release_spin_rate", "release_extension", "pl
 CATEGORICAL_INPUTS = ("pitch_type", "stand", "p_throws")
 LABEL = "decision_delta"
 NULL_SLOT = "nan"
-# A categorical input with more distinct values than this is not a category.
-MAX_CATEGORIES = 10_000
 
 
 @dataclass
@@ -41,7 +40,7 @@ class BoostSettings:
     max_depth: int = 6
     row_sample: float = 0.85
     column_sample: float = 0.8
-    max_bins: int = 64
+    max_bins: int = 256
     seed: int = 42
     checkpoint_interval: int = 10
 
@@ -67,6 +66,26 @@ class Preprocessing:
             names += [f"cat__{c}_{NULL_SLOT if v is None else v}" for v in values]
         return names
 
+    @property
+    def slot_columns(self) -> list[str]:
+        """Column of each slot in the design transformer's output, in the same order."""
+        names = [f"num__{c}" for c in self.stats]
+        for c, values in self.categories.items():
+            names += [_category_column(c, v) for v in values]
+        return names
+
+
+def _category_column(column: str, value: str | None) -> str:
+    return f"cat__{column}__" + ("null" if value is None else "x" + value.encode("utf-8").hex())
+
+
+def _slot_name(column: str) -> str:
+    """The readable name of a slot column."""
+    if not column.startswith("cat__"):
+        return column
+    source, _, value = column.removeprefix("cat__").rpartition("__")
+    return f"cat__{source}_" + (NULL_SLOT if value == "null" else bytes.fromhex(value[1:]).decode("utf-8"))
+
 
 def _sql_double(x: float) -> str:
     return f"CAST('{repr(float(x))}' AS DOUBLE)"
@@ -91,9 +110,7 @@ def fit_preprocessing(df: DataFrame, numeric=NUMERIC_INPUTS, categorical=CATEGOR
     for c in numeric:
         aggs += [F.avg(F.col(c).cast("double")).alias(f"m_{c}"),
                  F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}")]
-    for c in categorical:
-        aggs.append(F.approx_count_distinct(c).alias(f"n_{c}"))
-    row = df.agg(*aggs).first()
+    row = df.agg(*aggs).first() if aggs else None
     stats = {}
     for c in numeric:
         mean = row[f"m_{c}"]
@@ -103,8 +120,6 @@ def fit_preprocessing(df: DataFrame, numeric=NUMERIC_INPUTS, categorical=CATEGOR
         stats[c] = (mean, sd)
     categories = {}
     for c in categorical:
-        if row[f"n_{c}"] > MAX_CATEGORIES:
-            raise ValueError(f"{c} has too many distinct values to one-hot encode")
         values = [r[c] for r in df.select(c).distinct().collect()]
         seen = sorted(v for v in values if v is not None)
         if any(v is None for v in values):
@@ -129,7 +144,7 @@ def onehot_expressions(prep: Preprocessing) -> list[str]:
     out = []
     for c, values in prep.categories.items():
         for v in values:
-            name = f"cat__{c}_{NULL_SLOT if v is None else v}"
+            name = _category_column(c, v)
             test = f"{_quoted(c)} IS NULL" if v is None else f"{_quoted(c)} = {_sql_string(v)}"
             out.append(f"CASE WHEN {test} THEN 1.0D ELSE 0.0D END AS {_quoted(name)}")
     return out
@@ -149,7 +164,7 @@ def scaled_columns(df: DataFrame, prep: Preprocessing) -> DataFrame:
 def design_array(df: DataFrame, prep: Preprocessing) -> Column:
     """The design vector as ``array<double>``; null numerics become NaN."""
     return F.array(*[F.coalesce(F.col(n).cast("double"), F.lit(float("nan")))
-                     for n in prep.slot_names])
+                     for n in prep.slot_columns])
 
 
 def check_labels(df: DataFrame, label: str = LABEL) -> None:
@@ -166,7 +181,7 @@ def fit_model(train: DataFrame, settings: BoostSettings | None = None, label: st
     prep = fit_preprocessing(train)
     stages = [
         design_transformer(prep),
-        VectorAssembler(inputCols=prep.slot_names, outputCol="features", handleInvalid="keep"),
+        VectorAssembler(inputCols=prep.slot_columns, outputCol="features", handleInvalid="keep"),
         settings.regressor(label=label),
     ]
     inputs = list(NUMERIC_INPUTS) + list(CATEGORICAL_INPUTS) + [label]
@@ -175,6 +190,11 @@ def fit_model(train: DataFrame, settings: BoostSettings | None = None, label: st
 
 def slot_names(model: PipelineModel) -> list[str]:
     """Names of the design-matrix slots, in vector order."""
+    return [_slot_name(c) for c in slot_columns(model)]
+
+
+def slot_columns(model: PipelineModel) -> list[str]:
+    """Columns of the design-matrix slots in the output of the model's first stage."""
     return list(model.stages[1].getInputCols())
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swingtake.operators.cleaning import bounds_filter, clean_pitches
-from swingtake.operators.decisions import MIN_OBS, decision_features
+from swingtake.functions.expressions import SWING_LABELS
+from swingtake.operators.cleaning import PITCH_BOUNDS, bounds_filter, clean_pitches
+from swingtake.operators.decisions import GRID_FT, MIN_OBS, decision_features
 from swingtake.operators.run_values import with_run_value
 from swingtake.plans.stages import StageStore, derive_token, input_token
 from swingtake.sources.tables import (
@@ -59,9 +60,9 @@ class DecisionChain:
         if stage == "raw":
             return derive_token(self.source_token, "raw", self.ranges)
         if stage == "cleaned":
-            return derive_token(self.source_token, "cleaned")
+            return derive_token(self.source_token, "cleaned", PITCH_BOUNDS)
         if stage == "features":
-            return derive_token(self._token("cleaned"), "features", self.min_obs)
+            return derive_token(self._token("cleaned"), "features", self.min_obs, GRID_FT, SWING_LABELS)
         raise KeyError(stage)
 
     def _stage(self, name: str, build, partition_by=()) -> DataFrame:

@@ -22,7 +22,7 @@ from swingtake.operators.folds import assign_folds
 from swingtake.operators.ordering import positions
 from swingtake.operators.small import bounded_broadcast
 from swingtake.plans.chain import DecisionChain
-from swingtake.plans.report_jobs import default_lookup_name
+from swingtake.plans.report_jobs import default_lookup_name, publish_boards
 from swingtake.plans.sql import KEPT_CTE
 from swingtake.plans.stages import StageStore, derive_token
 from swingtake.session import work_root
@@ -48,6 +48,12 @@ class ModelChain:
     def features(self) -> DataFrame:
         return self.chain.features()
 
+    def scores(self) -> DataFrame:
+        """Every feature row with the model's ``pred``, scored once and stored."""
+        keep = ("src_order", "batter", "balls", "strikes")
+        return self.store.ensure("scores", self.token, lambda: mdl.predict(
+            self.model(), self.features(), keep=keep))[0]
+
     def players(self) -> DataFrame:
         return self.chain.players()
 
@@ -96,13 +102,26 @@ class ModelChain:
         return self.spark.read.parquet(path)
 
 
+def _missing_as_nan(attributions: DataFrame, sample: DataFrame) -> DataFrame:
+    """Show the value of a missing numeric input as NaN, as the design matrix does.
+
+    The trees see such an input at its mean; ``sample`` holds the explained rows.
+    """
+    missing = sample.select("src_order", F.explode(F.array_compact(F.array(*[
+        F.when(F.col(c).isNull(), F.lit(f"num__{c}")) for c in mdl.NUMERIC_INPUTS]))).alias("feature"),
+        F.lit(True).alias("missing"))
+    shown = F.when(F.col("missing"), F.lit(float("nan"))).otherwise(F.col("feature_value"))
+    return (attributions.join(bounded_broadcast(missing), ["src_order", "feature"], "left")
+            .withColumn("feature_value", shown).select(attributions.columns))
+
+
 def _chain(spark: SparkSession, data_dir: str) -> ModelChain:
     return ModelChain(spark, data_dir)
 
 
 def _model_pred(mc: ModelChain, keep=("src_order", "batter", "balls", "strikes")) -> DataFrame:
-    """Every feature row scored once with the saved model."""
-    return mdl.predict(mc.model(), mc.features(), keep=keep)
+    """The stored scores of every feature row, with the columns in ``keep``."""
+    return mc.scores().select(*keep, "pred")
 
 
 # Preprocessing views ---------------------------------------------------------------
@@ -110,7 +129,7 @@ def _model_pred(mc: ModelChain, keep=("src_order", "batter", "balls", "strikes")
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight numeric inputs centred and divided by their population deviation."""
     f = DecisionChain(spark, data_dir).features()
-    prep = mdl.fit_preprocessing(f)
+    prep = mdl.fit_preprocessing(f, categorical=())
     return mdl.scaled_columns(f, prep).select(
         "src_order", *[f"num__{c}" for c in mdl.NUMERIC_INPUTS])
 
@@ -118,7 +137,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot of each feature row's pitch type and handedness, long form."""
     f = DecisionChain(spark, data_dir).features()
-    prep = mdl.fit_preprocessing(f)
+    prep = mdl.fit_preprocessing(f, numeric=())
     parts = []
     for c, values in prep.categories.items():
         slot = None
@@ -202,7 +221,7 @@ def batter_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top and bottom boards of qualified named batters by model-predicted value."""
     mc = _chain(spark, data_dir)
     scored = rep.with_scores(_model_pred(mc), value="pred")
-    return rep.leaderboard(scored, mc.players(), rep.MIN_PITCHES, rep.TOP_N)
+    return publish_boards(rep.leaderboard(scored, mc.players(), rep.MIN_PITCHES, rep.TOP_N), "model")
 
 
 def batter_vs_league(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
@@ -268,9 +287,10 @@ def _attributions(mc: ModelChain, n: int | None = EXPLAIN_SAMPLE_ROWS) -> DataFr
     sample = explain_sample_rows(mc.features(), n)
     design = model.stages[0].transform(sample.select(
         "src_order", *mdl.NUMERIC_INPUTS, *mdl.CATEGORICAL_INPUTS))
-    design = design.select("src_order", F.array(*[F.col(c).cast("double") for c in names]).alias("x"))
+    design = design.select("src_order", F.array(
+        *[F.col(c).cast("double") for c in mdl.slot_columns(model)]).alias("x"))
     n_parts = max(1, mc.spark.sparkContext.defaultParallelism)
-    return ex.attribution_rows(design.repartition(n_parts), "x", paths, names)
+    return _missing_as_nan(ex.attribution_rows(design.repartition(n_parts), "x", paths, names), sample)
 
 
 def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ pitches); no model is involved.  All reports read the feature stage table.
 from __future__ import annotations
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from swingtake.functions import base_out_state, grid_cell, round_hundredths
 from swingtake.operators import reports as rep
 from swingtake.operators.ordering import positions
-from swingtake.operators.small import small_lookup
+from swingtake.operators.small import freeze, small_lookup
 from swingtake.plans.chain import DecisionChain
 from swingtake.plans.sql import KEPT_CTE, SCORED_CTE
 from swingtake.session import work_root
@@ -47,12 +46,12 @@ def busiest_batter(features: DataFrame, named_only: DataFrame | None = None) ->
 
 
 def default_lookup_name(chain: DecisionChain) -> str:
-    """A name to look up: the busiest named batter's name, typed in upper case."""
+    """A name to look up: the busiest named batter's."""
     features = chain.features()
     named = rep.attach_names(features.select("batter").distinct(), chain.players())
     batter = busiest_batter(features, named)
     name = named.where(F.col("batter") == batter).select("batter_name").first()["batter_name"]
-    return name.upper()
+    return name
 
 
 # Per-row scores ------------------------------------------------------------------
@@ -141,11 +140,23 @@ SELECT * FROM ranked WHERE rank > (SELECT count(*) FROM ranked) - 10 ORDER BY ra
 """
 
 
+def publish_boards(boards: DataFrame, name: str) -> DataFrame:
+    """Write both boards as ordered CSV files below the work folder, over earlier ones."""
+    boards = freeze(boards)
+    if not write_boards(boards, boards_folder(boards.sparkSession, name)):
+        log.info("no batter qualifies; nothing written")
+    return boards
+
+
+def boards_folder(spark: SparkSession, name: str) -> str:
+    return f"{work_root(spark)}/exports/{name}"
+
+
 def observed_leaderboard(spark: SparkSession, data_dir: str, min_pitches: int = rep.MIN_PITCHES,
                          top_n: int = rep.TOP_N) -> DataFrame:
     """Top and bottom boards of qualified batters by observed decision value."""
     chain = DecisionChain(spark, data_dir)
-    return rep.leaderboard(_scored(chain), chain.players(), min_pitches, top_n)
+    return publish_boards(rep.leaderboard(_scored(chain), chain.players(), min_pitches, top_n), "observed")
 
 
 OBSERVED_LEADERBOARD_SQL = "WITH " + SCORED_CTE + """
@@ -212,7 +223,7 @@ FROM s_batters
 # Single batter and counts ----------------------------------------------------------
 
 def resolve_batter(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    """Batter id of a typed name (default: the busiest named batter, upper case)."""
+    """Batter id of a typed name (default: the busiest named batter)."""
     chain = DecisionChain(spark, data_dir)
     name = default_lookup_name(chain) if name is None else name
     named = rep.attach_names(chain.features().select("src_order", "batter"), chain.players())
@@ -226,7 +237,7 @@ per AS (
   WHERE nm.batter_name IS NOT NULL GROUP BY f.batter
 ),
 pick AS (
-  SELECT upper(nm.batter_name) AS name FROM per JOIN names nm ON per.batter = nm.key_mlbam
+  SELECT nm.batter_name AS name FROM per JOIN names nm ON per.batter = nm.key_mlbam
   ORDER BY per.n DESC, per.batter LIMIT 1
 )
 SELECT (SELECT name FROM pick) AS name, arg_min(f.batter, f.src_order) AS batter
@@ -476,9 +487,9 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaderboard_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the observed boards as headed CSV files and read their lines back."""
-    boards = observed_leaderboard(spark, data_dir)
-    if out_dir is None:
-        out_dir = f"{work_root(spark)}/exports/leaderboards-{uuid.uuid4().hex[:12]}"
+    chain = DecisionChain(spark, data_dir)
+    boards = freeze(rep.leaderboard(_scored(chain), chain.players(), rep.MIN_PITCHES, rep.TOP_N))
+    out_dir = out_dir or boards_folder(spark, "leaderboards")
     written = write_boards(boards, out_dir)
     if not written:
         log.info("no batter qualifies; nothing written")
@@ -513,7 +524,7 @@ def refresh_chain(chain: DecisionChain) -> DataFrame:
         log.info("stage %s: %d rows (%s)", stage, chain.counts[stage],
                  "reused" if chain.reused[stage] else "written")
     boards = rep.leaderboard(_scored(chain), chain.players(), rep.MIN_PITCHES, rep.TOP_N)
-    return boards
+    return publish_boards(boards, "refreshed")
 
 
 DECISION_REPORT_REFRESH_SQL = OBSERVED_LEADERBOARD_SQL

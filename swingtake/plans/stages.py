@@ -26,10 +26,16 @@ _MARKER_SCHEMA = "stage string, token string, path string, n_rows long"
 
 
 def input_token(spark: SparkSession, paths: Sequence[str], params=None) -> str:
-    """Hash of the files behind ``paths`` and of ``params``."""
+    """Hash of the files behind ``paths`` (name, length and time of change) and of ``params``.
+
+    Only file metadata is read, and it is added up on the executors.
+    """
     files = []
     for p in paths:
-        files.extend(sorted(spark.read.parquet(p).inputFiles()))
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(p)
+        row = listed.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime")
+                                                  .cast("decimal(38,0)"))).first()
+        files.append([p, *map(str, row)])
     blob = json.dumps({"files": files, "params": params}, sort_keys=True, default=str)
     return hashlib.sha256(blob.encode()).hexdigest()[:20]
 

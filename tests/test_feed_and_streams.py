@@ -9,7 +9,7 @@ import time
 from pyspark.sql import functions as F
 
 from swingtake.operators.cleaning import bounds_filter, first_delivered
-from swingtake.plans.stages import StageStore
+from swingtake.plans.stages import StageStore, input_token
 from swingtake.sources import feed
 from swingtake.sources.tables import PITCH_COLUMNS
 from swingtake.streaming import jobs as sj
@@ -145,3 +145,19 @@ def test_refresh_resumes_after_a_stop(spark, small_dir):
     again = DecisionChain(spark, small_dir, root=root)
     assert refresh_chain(again).collect() == boards
     assert all(again.reused.values())
+
+
+def test_replaced_input_file_gives_a_new_token(spark, tmp_path):
+    path = str(tmp_path / "pitches.parquet")
+    tokens = []
+    for n in (5, 6):
+        spark.range(n).coalesce(1).write.mode("overwrite").parquet(path)
+        tokens += [input_token(spark, [path]), input_token(spark, [path])]
+    assert tokens[0] == tokens[1] != tokens[2] == tokens[3]
+
+
+def test_cells_with_a_line_end_fail_their_rule(spark):
+    """The cell texts are made up for this test."""
+    cells = spark.createDataFrame([("10\n",), ("10\r",), (" 10\t",)], "balls string")
+    typed = cells.select(feed._typed_from_text(feed.trimmed("balls"), "int")).collect()
+    assert [r[0] for r in typed] == [None, None, 10]

@@ -48,10 +48,21 @@ def test_one_hot_slots_sorted_with_unseen_all_zero(spark):
     prep = mdl.fit_preprocessing(fit, numeric=(), categorical=("pitch_type",))
     assert prep.slot_names == ["cat__pitch_type_FF", "cat__pitch_type_SL"]
     rows = spark.createDataFrame([("FF",), ("SL",), ("CH",)], "pitch_type string")
-    out = mdl.design_transformer(prep).transform(rows).select(*prep.slot_names).collect()
+    out = mdl.design_transformer(prep).transform(rows).select(*prep.slot_columns).collect()
     assert [list(r) for r in out] == [[1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]
 
 
+def test_values_of_any_spelling_get_their_own_slot(spark):
+    values = ["FF", "ff", "F.F", "a`b'c\\", None]
+    df = spark.createDataFrame([(v, float(i)) for i, v in enumerate(values)], "pitch_type string, a double")
+    prep = mdl.fit_preprocessing(df, numeric=("a",), categorical=("pitch_type",))
+    wide = mdl.design_transformer(prep, null_as=None).transform(df)
+    rows = wide.orderBy("a").select(mdl.design_array(wide, prep)).collect()
+    slots = [r[0][1:] for r in rows]
+    assert all(sum(s) == 1.0 and len(s) == 5 for s in slots)
+    assert [prep.slot_names[1 + s.index(1.0)] for s in slots] == [f"cat__pitch_type_{v or 'nan'}" for v in values]
+
+
 def test_null_category_is_last_slot(spark):
     fit = spark.createDataFrame([("SL",), (None,), ("FF",)], "pitch_type string")
     prep = mdl.fit_preprocessing(fit, numeric=(), categorical=("pitch_type",))
@@ -147,7 +158,7 @@ def test_attributions_add_up_and_match_brute_force(spark, fitted):
     nodes = ex.read_tree_nodes(spark, path).toPandas()
     paths = ex.leaf_paths(nodes, len(names))
     design = model.stages[0].transform(train.limit(40))
-    x = np.array([[r[c] for c in names] for r in design.select(*names).collect()], dtype=float)
+    x = np.array([list(r) for r in design.select(*mdl.slot_columns(model)).collect()], dtype=float)
     tables = {d: ex.shapley_tables(g["ratio"], g["value"]) for d, g in paths.groups.items() if d}
     phi = ex.attributions(x, paths, tables)
     preds = np.array([r["pred"] for r in mdl.predict(model, train.limit(40)).collect()])
