@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swingtake.functions import is_missing, nan_to_null
@@ -25,18 +25,22 @@ PITCH_BOUNDS = {
 }
 
 
+def within_bounds(bounds: Mapping[str, tuple[float, float]] = PITCH_BOUNDS) -> Column:
+    """True where every bounded column lies in range; null or NaN fails."""
+    cond = F.lit(True)
+    for col, (lo, hi) in bounds.items():
+        c = F.col(col)
+        cond = cond & c.isNotNull() & ~F.isnan(c) & c.between(F.lit(lo), F.lit(hi))
+    return cond
+
+
 def bounds_filter(df: DataFrame, bounds: Mapping[str, tuple[float, float]] = PITCH_BOUNDS) -> DataFrame:
-    """Keep rows whose bounded columns all lie in range; null or NaN fails.
+    """Keep rows whose bounded columns all lie in range.
 
     One conjunction of ``between`` predicates, which the Parquet scan can use
     to skip row groups.
     """
-    cond = None
-    for col, (lo, hi) in bounds.items():
-        c = F.col(col)
-        term = c.isNotNull() & ~F.isnan(c) & c.between(F.lit(lo), F.lit(hi))
-        cond = term if cond is None else cond & term
-    return df.where(cond) if cond is not None else df
+    return df.where(within_bounds(bounds))
 
 
 def _fill_from_lookup(df: DataFrame, lookup: DataFrame, group: str,

@@ -8,6 +8,8 @@ back to the cleaned pitches on the pitch key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,19 +56,21 @@ def next_state_delta(pitches: DataFrame, run_expectancy: DataFrame,
 
 
 def run_expectancy_lookup(cleaned: DataFrame, pitches: DataFrame,
-                          run_expectancy: DataFrame) -> DataFrame:
+                          run_expectancy: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per cleaned pitch: its state, the state's expectancy and the state delta.
 
+    ``keep`` names further columns of ``cleaned`` to carry along.
+
     Both inputs are large, so the join back on the pitch key is a shuffle
     join on a key with at most one row per side.
     """
     deltas = next_state_delta(pitches, run_expectancy).select(
         *PITCH_KEY, F.col("delta_re"))
     values = _state_values(run_expectancy)
-    with_state = cleaned.select("src_order", *PITCH_KEY, base_out_state().alias("state"))
+    with_state = cleaned.select("src_order", *PITCH_KEY, *keep, base_out_state().alias("state"))
     return (with_state.join(values, "state", "left")
                       .join(deltas, list(PITCH_KEY), "left")
-                      .select("src_order", *PITCH_KEY, "state",
+                      .select("src_order", *PITCH_KEY, *keep, "state",
                               F.col("run_exp").alias("re_pre"), "delta_re"))
 
 

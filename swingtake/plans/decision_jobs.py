@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from swingtake.functions import grid_cell
 from swingtake.operators import decisions as dec
-from swingtake.operators.cleaning import bounds_filter
+from swingtake.operators.cleaning import within_bounds
+from swingtake.operators.reports import MIN_PITCHES
 from swingtake.operators.reports import qualified_batters as qualified_op
 from swingtake.operators.reports import qualified_pitches as qualified_pitches_op
 from swingtake.operators.run_values import with_run_value
 from swingtake.operators.small import freeze
 from swingtake.plans.chain import DecisionChain
 from swingtake.plans.sql import KEPT_CTE
-from swingtake.sources import tables
-from swingtake.sources.tables import PITCH_KEY
+from swingtake.sources.tables import DEFAULT_SEASON_RANGES, PITCH_KEY
 
 log = logging.getLogger("swingtake")
 
@@ -124,9 +124,9 @@ FROM buckets GROUP BY pitch_type, balls, strikes
 """
 
 
-def qualified_batters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batters with at least 1000 feature rows."""
-    return qualified_op(DecisionChain(spark, data_dir).features(), 1000)
+def qualified_batters(spark: SparkSession, data_dir: str, min_pitches: int = MIN_PITCHES) -> DataFrame:
+    """Batters with at least ``min_pitches`` feature rows."""
+    return qualified_op(DecisionChain(spark, data_dir).features(), min_pitches)
 
 
 QUALIFIED_BATTERS_SQL = "WITH " + KEPT_CTE + """
@@ -134,9 +134,9 @@ SELECT batter, count(*) AS n_pitches FROM features GROUP BY batter HAVING count(
 """
 
 
-def qualified_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature rows of batters with at least 1000 feature rows."""
-    return qualified_pitches_op(DecisionChain(spark, data_dir).features(), 1000)
+def qualified_pitches(spark: SparkSession, data_dir: str, min_pitches: int = MIN_PITCHES) -> DataFrame:
+    """Feature rows of batters with at least ``min_pitches`` feature rows."""
+    return qualified_pitches_op(DecisionChain(spark, data_dir).features(), min_pitches)
 
 
 QUALIFIED_PITCHES_SQL = "WITH " + KEPT_CTE + """
@@ -145,28 +145,30 @@ SELECT * FROM features WHERE batter IN (
 """
 
 
-def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts at each stage from raw pitches to qualified batters."""
+def stage_counts(spark: SparkSession, data_dir: str, min_pitches: int = MIN_PITCHES) -> DataFrame:
+    """Row counts at each stage from raw pitches to qualified batters.
+
+    The raw table is read once, and the features once by batter and once by bucket.
+    """
     chain = DecisionChain(spark, data_dir)
-    pitches = chain.pitches()
     features = chain.features()
-    raw_n = pitches.count()
-    in_seasons = tables.ingest_seasons(pitches).count()
-    bounded = bounds_filter(pitches).count()
+    # A row in two overlapping ranges counts once per range, as in the raw season table.
+    ranges = [F.count(F.when(F.col("game_date").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")), 1))
+              for lo, hi in DEFAULT_SEASON_RANGES]
+    raw = chain.pitches().agg(
+        F.count(F.lit(1)).alias("raw"), sum(ranges[1:], ranges[0]).alias("in_seasons"),
+        F.count(F.when(within_bounds(), 1)).alias("bounded")).first()
     chain.cleaned()
-    cleaned_n = chain.counts["cleaned"]
-    f_stats = features.agg(
-        F.count(F.lit(1)).alias("features"),
-        F.count(F.when(F.col("is_swing") == 1, 1)).alias("swings"),
-    ).first()
-    buckets = (features.select(grid_cell("plate_x").alias("g_x"),
-                               grid_cell("plate_z").alias("g_z"),
+    per_batter = features.groupBy("batter").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_swing") == 1, 1)).alias("swings"))
+    kept = per_batter.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("features"), F.coalesce(F.sum("swings"), F.lit(0)).alias("swings"),
+        F.count(F.when(F.col("n") >= min_pitches, 1)).alias("qualified")).first()
+    buckets = (features.select(grid_cell("plate_x").alias("g_x"), grid_cell("plate_z").alias("g_z"),
                                "pitch_type", "balls", "strikes").distinct().count())
-    qualified = qualified_op(features, 1000).count()
-    rows = [("raw", raw_n), ("in_seasons", in_seasons), ("bounded", bounded),
-            ("cleaned", cleaned_n), ("features", f_stats["features"]),
-            ("swings", f_stats["swings"]), ("buckets", buckets),
-            ("qualified_batters", qualified)]
+    rows = [("raw", raw["raw"]), ("in_seasons", raw["in_seasons"]), ("bounded", raw["bounded"]),
+            ("cleaned", chain.counts["cleaned"]), ("features", kept["features"]), ("swings", kept["swings"]),
+            ("buckets", buckets), ("qualified_batters", kept["qualified"])]
     for stage, n in rows:
         log.info("stage %s: %d rows", stage, n)
     return spark.createDataFrame(rows, "stage string, n_rows long")

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +76,15 @@ class ModelChain:
     def folds(self) -> DataFrame:
         return assign_folds(self.features(), "batter", self.n_folds)
 
+    def _fold_result(self, tagged: DataFrame, fold: int) -> tuple[int, int, int, float]:
+        """Fit on all other folds and measure the error on ``fold``."""
+        model = mdl.fit_model(tagged.where(F.col("fold") != fold), self.settings)
+        scored = mdl.predict(model, tagged.where(F.col("fold") == fold), keep=("batter", "decision_delta"))
+        r = scored.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("batter").alias("b"),
+                       F.avg(F.abs(F.col("pred") - F.col("decision_delta"))).alias("mae")).first()
+        log.info("fold %d: %d rows, mae %s", fold, r["n"], r["mae"])
+        return fold, r["n"], r["b"], r["mae"]
+
     def fold_results(self) -> DataFrame:
         """Per fold: rows and batters held out, and the held-out mean absolute error."""
         def write(path: str) -> int:
@@ -81,18 +93,11 @@ class ModelChain:
             folds = bounded_broadcast(self.folds().select("batter", "fold"))
             tagged = features.join(folds, "batter", "inner").persist()
             try:
-                rows = []
-                for f in range(self.n_folds):
-                    train = tagged.where(F.col("fold") != f)
-                    test = tagged.where(F.col("fold") == f)
-                    model = mdl.fit_model(train, self.settings)
-                    scored = mdl.predict(model, test, keep=("batter", "decision_delta"))
-                    r = scored.agg(F.count(F.lit(1)).alias("n"),
-                                   F.count_distinct("batter").alias("b"),
-                                   F.avg(F.abs(F.col("pred") - F.col("decision_delta"))).alias("mae"),
-                                   ).first()
-                    rows.append((f, int(r["n"]), int(r["b"]), float(r["mae"])))
-                    log.info("fold %d: %d rows, mae %.6f", f, r["n"], r["mae"])
+                # Folds are independent; their many small jobs fill the cluster side by side.
+                tasks = [inheritable_thread_target(self.spark)(partial(self._fold_result, tagged, f))
+                         for f in range(self.n_folds)]
+                with ThreadPoolExecutor(self.n_folds) as pool:
+                    rows = [done.result() for done in [pool.submit(task) for task in tasks]]
             finally:
                 tagged.unpersist()
             out = self.spark.createDataFrame(rows, "fold int, n_test long, n_batters long, mae double")
@@ -115,8 +120,8 @@ def _missing_as_nan(attributions: DataFrame, sample: DataFrame) -> DataFrame:
             .withColumn("feature_value", shown).select(attributions.columns))
 
 
-def _chain(spark: SparkSession, data_dir: str) -> ModelChain:
-    return ModelChain(spark, data_dir)
+def _chain(spark: SparkSession, data_dir: str, settings: mdl.BoostSettings | None = None) -> ModelChain:
+    return ModelChain(spark, data_dir, settings)
 
 
 def _model_pred(mc: ModelChain, keep=("src_order", "batter", "balls", "strikes")) -> DataFrame:
@@ -178,9 +183,10 @@ def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Training and validation -------------------------------------------------------------
 
-def train_decision_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_decision_model(spark: SparkSession, data_dir: str,
+                         settings: mdl.BoostSettings | None = None) -> DataFrame:
     """Grouped five-fold validation rows; the model on all rows is fitted and saved."""
-    mc = _chain(spark, data_dir)
+    mc = _chain(spark, data_dir, settings)
     folds = mc.fold_results()
     summary = folds.agg(F.avg("mae").alias("m"), F.stddev_pop("mae").alias("s")).first()
     log.info("cross-validated mae %.6f (std %.6f)", summary["m"], summary["s"])
@@ -188,45 +194,53 @@ def train_decision_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds
 
 
-def cross_validated_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validated_mae(spark: SparkSession, data_dir: str,
+                        settings: mdl.BoostSettings | None = None) -> DataFrame:
     """Mean and population standard deviation of the fold errors."""
-    folds = _chain(spark, data_dir).fold_results()
+    folds = _chain(spark, data_dir, settings).fold_results()
     return folds.agg(F.count(F.lit(1)).cast("int").alias("n_folds"),
                      F.avg("mae").alias("mean_mae"),
                      F.stddev_pop("mae").alias("std_mae"))
 
 
-def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_score(spark: SparkSession, data_dir: str,
+                settings: mdl.BoostSettings | None = None) -> DataFrame:
     """Model prediction for every feature row, per pitch and per 100 pitches."""
-    scored = _model_pred(_chain(spark, data_dir), keep=("src_order", "batter"))
+    scored = _model_pred(_chain(spark, data_dir, settings), keep=("src_order", "batter"))
     return scored.select("src_order", "batter", "pred", (F.col("pred") * F.lit(100.0)).alias("pred100"))
 
 
-def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the fitted model and of its saved-and-reloaded copy."""
-    mc = _chain(spark, data_dir)
-    fitted = mc.model()
-    path = f"{work_root(spark)}/roundtrip/{mc.token}-{uuid.uuid4().hex[:8]}"
-    fitted.write().overwrite().save(path)
-    reloaded = PipelineModel.load(path)
+def model_roundtrip(spark: SparkSession, data_dir: str,
+                    settings: mdl.BoostSettings | None = None) -> DataFrame:
+    """Predictions of a model as fitted, in memory, and of its saved-and-reloaded copy.
+
+    Both models score the same rows in one pass.
+    """
+    mc = _chain(spark, data_dir, settings)
     f = mc.features()
-    before = mdl.predict(fitted, f, keep=("src_order",)).withColumnRenamed("pred", "pred_before")
-    after = mdl.predict(reloaded, f, keep=("src_order",)).withColumnRenamed("pred", "pred_after")
-    return before.join(after, "src_order", "inner")
+    fitted = mdl.fit_model(f, mc.settings)
+    path = f"{work_root(spark)}/roundtrip/{mc.token}-{uuid.uuid4().hex[:8]}"
+    fitted.write().save(path)
+    inputs = [*mdl.NUMERIC_INPUTS, *mdl.CATEGORICAL_INPUTS]
+    before = mdl.predict(fitted, f, keep=("src_order", *inputs)).withColumnRenamed("pred", "pred_before")
+    return (mdl.predict(PipelineModel.load(path), before, keep=("src_order", "pred_before"))
+            .withColumnRenamed("pred", "pred_after"))
 
 
 # Model-scored reports -------------------------------------------------------------------
 
-def batter_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def batter_leaderboard(spark: SparkSession, data_dir: str,
+                       settings: mdl.BoostSettings | None = None) -> DataFrame:
     """Top and bottom boards of qualified named batters by model-predicted value."""
-    mc = _chain(spark, data_dir)
+    mc = _chain(spark, data_dir, settings)
     scored = rep.with_scores(_model_pred(mc), value="pred")
     return publish_boards(rep.leaderboard(scored, mc.players(), rep.MIN_PITCHES, rep.TOP_N), "model")
 
 
-def batter_vs_league(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+def batter_vs_league(spark: SparkSession, data_dir: str, name: str | None = None,
+                     settings: mdl.BoostSettings | None = None) -> DataFrame:
     """A named batter's model-predicted per-count value beside the league's."""
-    mc = _chain(spark, data_dir)
+    mc = _chain(spark, data_dir, settings)
     name = default_lookup_name(mc.chain) if name is None else name
     named = rep.attach_names(mc.features().select("src_order", "batter"), mc.players())
     batter = rep.resolve_batter(named, name)
@@ -234,9 +248,10 @@ def batter_vs_league(spark: SparkSession, data_dir: str, name: str | None = None
     return rep.batter_vs_league(scored, batter, value="pred100")
 
 
-def model_vs_observed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_vs_observed_scores(spark: SparkSession, data_dir: str,
+                             settings: mdl.BoostSettings | None = None) -> DataFrame:
     """Model-predicted and observed decision scores of each qualified named batter."""
-    mc = _chain(spark, data_dir)
+    mc = _chain(spark, data_dir, settings)
     players = mc.players()
     model_means = rep.batter_mean_scores(rep.with_scores(_model_pred(mc), value="pred"), players)
     observed = rep.batter_mean_scores(rep.with_scores(mc.features()), players)
@@ -267,9 +282,10 @@ def explain_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_sample_rows(DecisionChain(spark, data_dir).features())
 
 
-def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def gain_importance(spark: SparkSession, data_dir: str,
+                    settings: mdl.BoostSettings | None = None) -> DataFrame:
     """Top 20 model inputs by mean split gain."""
-    mc = _chain(spark, data_dir)
+    mc = _chain(spark, data_dir, settings)
     path = mc.model_path()
     model = PipelineModel.load(path)
     gains = ex.gain_table(ex.read_tree_nodes(spark, path), mdl.slot_names(model))
@@ -293,9 +309,15 @@ def _attributions(mc: ModelChain, n: int | None = EXPLAIN_SAMPLE_ROWS) -> DataFr
     return _missing_as_nan(ex.attribution_rows(design.repartition(n_parts), "x", paths, names), sample)
 
 
-def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stored_attributions(mc: ModelChain) -> DataFrame:
+    """The attributions of the sampled rows, computed once per model."""
+    return mc.store.ensure("attributions", mc.token, lambda: _attributions(mc))[0]
+
+
+def feature_attributions(spark: SparkSession, data_dir: str,
+                         settings: mdl.BoostSettings | None = None) -> DataFrame:
     """Path-dependent tree Shapley values of the sampled rows, per input slot."""
-    return _attributions(_chain(spark, data_dir))
+    return _stored_attributions(_chain(spark, data_dir, settings))
 
 
 def attribution_summary_of(attr: DataFrame) -> DataFrame:
@@ -315,16 +337,27 @@ def attribution_summary_of(attr: DataFrame) -> DataFrame:
     return ranked.select("rank", "feature", "mean_abs_attribution", "mean_attribution", "value_corr")
 
 
-def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_summary(spark: SparkSession, data_dir: str,
+                        settings: mdl.BoostSettings | None = None) -> DataFrame:
     """Model inputs ranked by mean absolute attribution over the sampled rows."""
-    return attribution_summary_of(_attributions(_chain(spark, data_dir)))
+    return attribution_summary_of(_stored_attributions(_chain(spark, data_dir, settings)))
 
 
-def explain_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Global gain and attribution rankings of the model inputs in one table."""
-    gains = gain_importance(spark, data_dir).select(
-        F.lit("gain").alias("measure"), "rank", "feature", F.col("gain").alias("value"))
-    attr = attribution_summary(spark, data_dir).select(
-        F.lit("mean_abs_attribution").alias("measure"), "rank", "feature",
+def explain_model(spark: SparkSession, data_dir: str,
+                  settings: mdl.BoostSettings | None = None) -> DataFrame:
+    """The model explained as a whole and row by row, in one table.
+
+    ``measure`` is ``gain`` or ``mean_abs_attribution`` for the rankings of the
+    inputs, and ``attribution`` for what an input adds to one row's prediction;
+    ``src_order`` names that row.
+    """
+    whole = F.lit(None).cast("long").alias("src_order")
+    gains = gain_importance(spark, data_dir, settings).select(
+        F.lit("gain").alias("measure"), whole, "rank", "feature", F.col("gain").alias("value"))
+    ranked = attribution_summary(spark, data_dir, settings).select(
+        F.lit("mean_abs_attribution").alias("measure"), whole, "rank", "feature",
         F.col("mean_abs_attribution").alias("value"))
-    return gains.unionByName(attr)
+    per_row = feature_attributions(spark, data_dir, settings).select(
+        F.lit("attribution").alias("measure"), "src_order", F.lit(None).cast("int").alias("rank"),
+        "feature", F.col("attribution").alias("value"))
+    return gains.unionByName(ranked).unionByName(per_row)

@@ -17,6 +17,7 @@ from swingtake.operators.reports import player_names
 from swingtake.operators.run_values import next_state_delta as state_delta_op
 from swingtake.operators.run_values import run_expectancy_lookup as state_lookup_op
 from swingtake.operators.run_values import with_run_value
+from swingtake.operators.small import small_lookup
 from swingtake.plans.chain import DecisionChain
 from swingtake.plans.sql import (
     BOUNDED_CTE,
@@ -174,9 +175,10 @@ FROM players
 
 # Scans -----------------------------------------------------------------------
 
-def season_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw records of the 2022 regular-season date range, both ends included."""
-    return tables.season_range(tables.read_pitches(spark, data_dir), "2022-03-31", "2022-10-15")
+def season_range_scan(spark: SparkSession, data_dir: str,
+                      lo: str = "2022-03-31", hi: str = "2022-10-15") -> DataFrame:
+    """Raw records of a game-date range, both ends included; by default the 2022 season."""
+    return tables.season_range(tables.read_pitches(spark, data_dir), lo, hi)
 
 
 SEASON_RANGE_SCAN_SQL = """
@@ -269,9 +271,7 @@ RUN_VALUE_SOURCE_SQL = "WITH " + VALUED_CTE + " SELECT src_order, delta_re, sour
 def run_value_source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed run value against state-table run value, per base-out state."""
     chain = DecisionChain(spark, data_dir)
-    looked = state_lookup_op(chain.cleaned(), chain.pitches(), chain.run_expectancy())
-    feed = chain.cleaned().select("src_order", "delta_run_exp")
-    both = looked.join(feed, "src_order", "inner")
+    both = state_lookup_op(chain.cleaned(), chain.pitches(), chain.run_expectancy(), keep=["delta_run_exp"])
     has_both = F.col("delta_run_exp").isNotNull() & F.col("delta_re").isNotNull()
     return both.groupBy("state").agg(
         F.count(F.lit(1)).alias("n_pitches"),
@@ -311,18 +311,24 @@ def redelivered_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Versions are distinct structs of all columns but ``src_order`` and
     ``loaded_at``; Spark compares struct fields with null equal to null and
-    NaN equal to NaN.  One aggregation on the pitch key, combined map-side.
+    NaN equal to NaN.  Repeated keys are found from narrow columns; only their
+    records are then compared in full.
     """
     p = tables.read_pitches(spark, data_dir)
     version = F.struct(*[F.col(c) for c in _VERSION_COLUMNS if c not in tables.PITCH_KEY])
-    agg = p.groupBy(*tables.PITCH_KEY).agg(
+    found = p.groupBy(*[F.col(c).alias(f"_{c}") for c in tables.PITCH_KEY]).agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.count_distinct(version).alias("n_versions"),
         F.min("src_order").alias("first_src_order"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     ).where(F.col("n_records") >= 2)
-    return agg.withColumn("corrected", F.col("n_versions") > 1)
+    repeated = small_lookup(found)
+    same_key = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in tables.PITCH_KEY]
+    facts = ["n_records", "first_src_order", "first_loaded_at", "last_loaded_at"]
+    compared = (p.join(repeated, same_key, "inner").groupBy(*tables.PITCH_KEY, *facts)
+                .agg(F.count_distinct(version).alias("n_versions")))
+    return compared.select(*tables.PITCH_KEY, "n_records", "n_versions", *facts[1:],
+                           (F.col("n_versions") > 1).alias("corrected"))
 
 
 REDELIVERED_PITCHES_SQL = f"""

@@ -70,6 +70,37 @@ def test_feed_load_is_idempotent_per_file(spark):
     assert feed.read_loaded(spark, f"{work}/t").count() == 6
 
 
+def test_new_files_join_the_loaded_ones(spark):
+    work = tempfile.mkdtemp(prefix="swingtake-feed-", dir="/tmp")
+    # Made-up lines: the first file has only rejected ones.
+    lines = _lines(spark, [_with(batter="n/a")] * 3 + [GOOD] * 6)
+    early, target = lines.where("file_name = 'batch_0.csv'"), (f"{work}/t", f"{work}/q")
+    assert feed.load_feed_files(spark, early, *target) == {"accepted": 0, "rejected": 3}
+    assert feed.read_loaded(spark, target[0]).count() == 0
+    assert feed.load_feed_files(spark, early, *target) == {"accepted": 0, "rejected": 0}
+    two = lines.where("file_name != 'batch_2.csv'")
+    assert feed.load_feed_files(spark, two, *target) == {"accepted": 3, "rejected": 0}
+    assert feed.load_feed_files(spark, lines, *target) == {"accepted": 3, "rejected": 0}
+    assert sorted(r["landed_seq"] for r in feed.read_loaded(spark, target[0]).collect()) == [3, 4, 5, 6, 7, 8]
+
+
+def test_csv_files_are_read_by_column_name(spark):
+    work = tempfile.mkdtemp(prefix="swingtake-csv-", dir="/tmp")
+    # Made-up files: columns in reverse order, one unknown column, one cell missing.
+    names = [c for c in reversed(feed.CELL_NAMES) if c != "release_extension"]
+    for name, batters in (("a.csv", ["10", "11.0"]), ("b.csv", ["x"])):
+        rows = [dict(zip(feed.CELL_NAMES, _with(batter=b))) for b in batters]
+        with open(f"{work}/{name}", "w") as out:
+            out.write(",".join(["note", *names]) + "\n")
+            out.writelines(",".join(["n", *[r[c] for c in names]]) + "\n" for r in rows)
+    lines = feed.read_feed_csv(spark, work, first_seq=100)
+    got = [tuple(r) for r in lines.select("landed_seq", "file_name", "line_no", "batter").orderBy("landed_seq").collect()]
+    assert got == [(100, "a.csv", 2, "10"), (101, "a.csv", 3, "11.0"), (102, "b.csv", 2, "x")]
+    typed = feed.feed_accepted(lines).orderBy("landed_seq").collect()
+    assert [r["batter"] for r in typed] == [10, 11]
+    assert typed[0]["release_extension"] is None and typed[0]["release_speed"] == 93.1
+
+
 def test_stage_is_reused_after_completion(spark):
     store = StageStore(spark, "tests", root=tempfile.mkdtemp(prefix="swingtake-st-", dir="/tmp"))
     calls = []

@@ -221,3 +221,38 @@ def test_grouped_cross_validation_partitions_rows(spark, data_root):
     assert all(math.isfinite(m) and m >= 0 for m in maes)
     summary = chain.fold_results().agg(F.avg("mae").alias("m"), F.stddev_pop("mae").alias("s")).first()
     assert min(maes) <= summary["m"] <= max(maes) and summary["s"] >= 0
+
+
+def test_model_jobs_keep_their_laws(spark, data_root):
+    from swingtake.plans import model_jobs as mj
+
+    folder = f"{data_root}/sf0.1"
+    few = mdl.BoostSettings(n_trees=3, max_depth=3, learning_rate=0.3)
+    n_rows = mj.ModelChain(spark, folder, few).features().count()
+
+    scored = mj.batch_score(spark, folder, settings=few)
+    assert scored.count() == n_rows
+    assert scored.where("pred IS NULL OR abs(pred100 - 100 * pred) > 1e-9").count() == 0
+
+    both = mj.model_roundtrip(spark, folder, settings=few)
+    assert both.columns == ["src_order", "pred_before", "pred_after"]
+    assert both.count() == n_rows and both.where("NOT pred_before <=> pred_after").count() == 0
+
+    compared = mj.model_vs_observed_scores(spark, folder, settings=few).orderBy("model_rank").collect()
+    assert [r["model_rank"] for r in compared] == list(range(1, len(compared) + 1))
+    assert all(r["gap"] == pytest.approx(r["model_score"] - r["observed_score"]) for r in compared)
+
+    board = mj.batter_leaderboard(spark, folder, settings=few).collect()
+    assert {r["batter_name"] for r in board} <= {r["batter_name"] for r in compared}
+
+    gains = mj.gain_importance(spark, folder, settings=few).orderBy("rank").collect()
+    assert gains and all(a["gain"] >= b["gain"] > 0 for a, b in zip(gains, gains[1:]))
+
+    explained = mj.explain_model(spark, folder, settings=few)
+    sums = explained.where("measure = 'attribution'").groupBy("src_order").agg(F.sum("value").alias("added"))
+    # Attributions and one base value make up each prediction.
+    base = sums.join(scored, "src_order").agg(F.min(F.col("pred") - F.col("added")), F.max(F.col("pred") - F.col("added")),
+                                              F.count(F.lit(1))).first()
+    assert base[0] == pytest.approx(base[1], abs=1e-9) and base[2] == min(n_rows, mj.EXPLAIN_SAMPLE_ROWS)
+    ranked = explained.where("measure = 'mean_abs_attribution'").orderBy("rank").collect()
+    assert all(a["value"] >= b["value"] for a, b in zip(ranked, ranked[1:]))

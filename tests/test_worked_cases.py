@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from swingtake.functions import base_out_state, count_slot, grid_cell, round_hundredths, swing_flag
 from swingtake.operators import cleaning, decisions, reports
 from swingtake.operators.run_values import next_state_delta
+from swingtake.plans import pitch_jobs
 from tests.rows import pitch_rows
 
 
@@ -177,3 +179,16 @@ def test_stage_rounding_is_half_even_not_half_up(spark):
     assert df.select(F.round("x", 2)).first()[0] == 1.02
     assert df.select(round_hundredths("x")).first()[0] == 1.01
     assert not math.isnan(df.select(round_hundredths("x")).first()[0])
+
+
+def test_redelivered_pitches_by_hand(spark):
+    folder = tempfile.mkdtemp(prefix="swingtake-worked-", dir="/tmp")
+    pitch_rows(spark, [
+        {"pitch_number": 1}, {"pitch_number": 1},                               # an exact copy
+        {"pitch_number": 2}, {"pitch_number": 2, "release_speed": 90.0},        # a correction
+        {"pitch_number": 3},
+        {"pitch_number": None, "des": None}, {"pitch_number": None, "des": "late text"},
+    ]).write.parquet(f"{folder}/pitches.parquet")
+    got = {r["pitch_number"]: (r["n_records"], r["n_versions"], r["first_src_order"], r["corrected"])
+           for r in pitch_jobs.redelivered_pitches(spark, folder).collect()}
+    assert got == {1: (2, 1, 1, False), 2: (2, 2, 3, True), None: (2, 2, 6, True)}
