@@ -5,8 +5,9 @@ to right.  Every prefix of a piece has one encoding, and that encoding has one
 last token.  The last token of a prefix is the vocabulary entry that ends there
 and is *compatible* with the last token of the prefix before it: merging the two
 side by side would leave the border between them alone.  A suffix-matching
-automaton lists the entries that end at each position; back-pointers then give
-the ids.  Cost is linear in the text, whatever its pieces look like.
+automaton names the longest entry that ends at each position, and each entry
+names the next shorter one; back-pointers then give the ids.  Cost is linear in
+the text, whatever its pieces look like.
 """
 
 from __future__ import annotations
@@ -15,19 +16,70 @@ import json
 import math
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swingtake.llm.encoding import TextEncoder, as_letters, byte_letters, read_specials
+from swingtake.llm.encoding import TextEncoder, byte_letters, read_specials, word_and_marks
 from swingtake.llm.runtime import ship_package
 
 # The split pattern of the vocabulary: contractions, words, numbers, symbols, white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _NEVER = math.inf
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_SHORT = 64                 # bytes; shorter pieces are encoded together
+_FEW = 32                   # pieces; fewer are encoded one by one
+_PAIR_BITS = 21             # a worker remembers up to 2 ** 21 tested pairs
+
+
+class SuffixMatches:
+    """Names the longest entry that ends at each byte of a text.
+
+    A state stands for the longest end of the bytes read so far that begins
+    some entry.  States and moves between them are made when a text first needs them.
+    """
+
+    def __init__(self, entries: dict[bytes, int]):
+        self.entries = entries
+        self.beginnings = {e[:n] for e in entries for n in range(1, len(e) + 1)}
+        self.length = np.zeros(max(entries.values()) + 1, np.int32)
+        self.shorter = np.zeros_like(self.length)           # entry -> next shorter one that ends it
+        for text, i in entries.items():
+            self.length[i] = len(text)
+            self.shorter[i] = self._ending(text[1:])
+        self.states = {b"": 1}
+        self.read = [b"", b""]                              # state -> its bytes
+        self.longest = np.zeros(len(self.beginnings) + 2, np.int32)         # state -> entry
+        self.moves = np.zeros((len(self.beginnings) + 2, 256), np.int32)    # 0: not made yet
+
+    def _ending(self, text: bytes) -> int:
+        while text and text not in self.entries:
+            text = text[1:]
+        return self.entries.get(text, -1)
+
+    def move(self, state: int, byte: int) -> int:
+        target = self.moves.item(state, byte)
+        if not target:
+            text = self.read[state] + bytes((byte,))
+            while text not in self.beginnings:
+                text = text[1:]
+            target = self.states.setdefault(text, len(self.read))
+            if target == len(self.read):
+                self.read.append(text)
+                self.longest[target] = self._ending(text)
+            self.moves[state, byte] = target
+        return target
+
+    def move_all(self, states: np.ndarray, data: np.ndarray) -> np.ndarray:
+        targets = self.moves[states, data]
+        new = np.flatnonzero(targets == 0)
+        if new.size:
+            for key in np.unique(states[new] * 256 + data[new]).tolist():
+                self.move(*divmod(key, 256))
+            targets[new] = self.moves[states[new], data[new]]
+        return targets
 
 
 class PrefixEncoder:
@@ -45,13 +97,12 @@ class PrefixEncoder:
             a, b, merged = self.ids[left], self.ids[right], self.ids[left + right]
             self.rank[a * self.width + b] = rank
             self.halves.setdefault(merged, (a, b, rank))
-        self.matches = ahocorasick.Automaton()
+        spelled = token_bytes(path)
         letters = set(byte_letters().values())
-        for token, i in self.ids.items():
-            if token in letters or i in self.halves:
-                self.matches.add_word(token, (len(token), i))
-        self.matches.make_automaton()
-        self.fits: dict[int, bool] = {}
+        self.matches = SuffixMatches({spelled[i]: i for token, i in self.ids.items()
+                                      if token in letters or i in self.halves})
+        self.compatible = lru_cache(maxsize=2 ** 17)(self._border_survives)
+        self.tested = np.full(2 ** _PAIR_BITS, -1, np.int64)    # twice the pair, plus 1 if it fits
         self.edges: tuple[dict, dict] = ({}, {})
 
     def edge(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -71,7 +122,7 @@ class PrefixEncoder:
             self.edges[side][token] = known
         return known
 
-    def compatible(self, left: int, right: int) -> bool:
+    def _border_survives(self, left: int, right: int) -> bool:
         """Whether the border survives when the bytes of both tokens are merged together."""
         ends, starts = self.edge(left, 1), self.edge(right, 0)
         i = j = 0
@@ -88,37 +139,88 @@ class PrefixEncoder:
             else:
                 j += 1
 
-    def encode_piece(self, piece: str) -> list[int]:
-        letters = as_letters(piece)
-        last = [-1] * len(letters)
-        step = [0] * len(letters)
-        fits, width = self.fits, self.width
-        for end, (length, token) in self.matches.iter(letters):
-            if last[end] >= 0:
-                continue
-            start = end - length
-            if start >= 0:
-                pair = last[start] * width + token
-                fit = fits.get(pair)
-                if fit is None:
-                    fit = fits[pair] = self.compatible(last[start], token)
-                if not fit:
-                    continue
-            last[end], step[end] = token, length
-        ids, at = [], len(letters) - 1
+    def compatible_all(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) * self.width + right
+        places = (pairs.astype(np.uint64) * _SPREAD >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
+        found = self.tested[places]
+        new = np.flatnonzero(found >> 1 != pairs)
+        if new.size:
+            asked, which = np.unique(pairs[new], return_inverse=True)
+            answers = [2 * p + self.compatible(*divmod(p, self.width)) for p in asked.tolist()]
+            found[new] = np.array(answers, np.int64)[which]
+            self.tested[places[new]] = found[new]
+        return (found & 1).astype(bool)
+
+    def encode_piece(self, piece: bytes) -> bytes:
+        """The ids of one piece as little-endian 32-bit bytes."""
+        matches = self.matches
+        longest, length, shorter = matches.longest.item, matches.length.item, matches.shorter.item
+        last: list[int] = []            # last token of the prefix that ends at each byte
+        state = 1
+        for end, byte in enumerate(piece):
+            state = matches.move(state, byte)
+            token = longest(state)
+            while (start := end - length(token)) >= 0 and not self.compatible(last[start], token):
+                token = shorter(token)
+            last.append(token)
+        ids, at = [], len(last) - 1
         while at >= 0:
             ids.append(last[at])
-            at -= step[at]
-        ids.reverse()
-        return ids
+            at -= length(last[at])
+        return np.array(ids[::-1], "<u4").tobytes()
+
+    def encode_short(self, pieces: list[bytes]) -> list[bytes]:
+        """``encode_piece`` for many short pieces, which move on by one byte together."""
+        matches = self.matches
+        length, shorter = matches.length, matches.shorter
+        order = sorted(range(len(pieces)), key=lambda i: -len(pieces[i]))
+        sizes = np.array([len(pieces[i]) for i in order])
+        widest = int(sizes[0])
+        data = np.frombuffer(b"".join(pieces[i].ljust(widest) for i in order), np.uint8).reshape(-1, widest)
+        last = np.zeros((widest, len(order)), np.int32)
+        state = np.ones(len(order), np.int32)
+        for end in range(widest):
+            going = int(np.searchsorted(-sizes, -end))      # pieces with a byte here
+            state = matches.move_all(state[:going], data[:going, end])
+            token = matches.longest[state]
+            unsure = np.flatnonzero(length[token] <= end)
+            while unsure.size:
+                tried = token[unsure]
+                fits = self.compatible_all(last[end - length[tried], unsure], tried)
+                unsure = unsure[~fits]
+                token[unsure] = shorter[token[unsure]]
+                unsure = unsure[length[token[unsure]] <= end]
+            last[end, :going] = token
+        # Follow the back-pointers; every piece fills its row from the right.
+        ids = np.zeros((len(order), widest), "<u4")
+        filled = np.zeros(len(order), np.int64)
+        at, open_rows = sizes - 1, np.arange(len(order))
+        while open_rows.size:
+            token = last[at[open_rows], open_rows]
+            filled[open_rows] += 1
+            ids[open_rows, widest - filled[open_rows]] = token
+            at[open_rows] -= length[token]
+            open_rows = open_rows[at[open_rows] >= 0]
+        rows, row_bytes = ids.tobytes(), 4 * widest
+        encoded = [b""] * len(order)
+        for row, (i, n) in enumerate(zip(order, filled.tolist())):
+            stop = (row + 1) * row_bytes
+            encoded[i] = rows[stop - 4 * n:stop]
+        return encoded
 
-    def encode_chunk(self, chunk: str) -> list[int]:
-        return [i for piece in SPLIT.findall(chunk) for i in self.encode_piece(piece)]
+    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        cut = [[p.encode("utf-8") for p in word_and_marks(c) or SPLIT.findall(c)] for c in chunks]
+        pieces = {p for found in cut for p in found}
+        short = [p for p in pieces if len(p) < _SHORT] if len(pieces) >= _FEW else []
+        ids = dict(zip(short, self.encode_short(short))) if short else {}
+        for piece in pieces - ids.keys():
+            ids[piece] = self.encode_piece(piece)
+        return [b"".join(map(ids.__getitem__, found)) for found in cut]
 
 
 @lru_cache(maxsize=2)
 def prefix_encoder(path: str) -> TextEncoder:
-    return TextEncoder(PrefixEncoder(path).encode_chunk, read_specials(path))
+    return TextEncoder(PrefixEncoder(path).encode_chunks, read_specials(path))
 
 
 @lru_cache(maxsize=2)
@@ -148,7 +250,7 @@ def token_ids(df: DataFrame, text: Column | str, tokenizer_path: str) -> Column:
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = prefix_encoder(tokenizer_path)
-        return pa.array((encoder(t.as_py()) for t in texts), pa.binary())
+        return pa.array(encoder.encode_all(t.as_py() for t in texts), pa.binary())
 
     return encode(text)
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable
+import struct
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Unicode's White_Space characters: what \s means in the split pattern.
@@ -22,10 +22,26 @@ CHUNK = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 # Splitting at single spaces is exact unless a space has white space on both sides.
 _WIDE_GAP = re.compile(f" (?:[{WHITE}]|\\Z)")
 _PUNCTUATION = ".,;:!?"
+_ID_BYTES = struct.Struct("<I")
 MAX_KEPT = 500_000          # distinct chunks a worker keeps
 _MAX_KEPT_LENGTH = 48       # longer chunks hardly ever repeat
 
-Encode = Callable[[str], list[int]]
+GROUP_CHARS = 4_000_000     # texts whose new chunks are encoded together
+
+Encode = Callable[[list[str]], list[bytes]]
+_Parts = list[tuple[dict[str, bytes], list[str]]]
+
+
+def word_and_marks(chunk: str) -> list[str] | None:
+    """The two pieces of a plain word with punctuation after it, or None for any other chunk.
+
+    The split pattern cuts such a chunk into one run of letters and one of marks.
+    """
+    stem = chunk.rstrip(_PUNCTUATION)
+    word = stem[1:] if stem[:1] == " " else stem
+    if word.isalpha() and max(word) < "ɐ":
+        return [stem, chunk[len(stem):]] if len(stem) < len(chunk) else [stem]
+    return None
 
 
 def byte_letters() -> dict[int, str]:
@@ -57,43 +73,78 @@ def read_specials(path: str) -> dict[str, int]:
 
 
 class _Known(dict):
-    """Chunk -> ids as little-endian 32-bit bytes, filled on first use."""
+    """Chunk -> ids as little-endian 32-bit bytes."""
 
     def __init__(self, encode: Encode, prefix: str):
         super().__init__()
         self.encode, self.prefix = encode, prefix
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.encode(self.prefix + chunk), dtype="<u4").tobytes()
+        ids = self.encode([self.prefix + chunk])[0]
         if len(self) < MAX_KEPT and len(chunk) <= _MAX_KEPT_LENGTH:
             self[chunk] = ids
         return ids
 
+    def learn(self, chunks: set[str]) -> None:
+        """Encode the new ones of ``chunks`` together.
+
+        A full table first drops the half that came last: common chunks come early.
+        """
+        new = [c for c in chunks - self.keys() if len(c) <= _MAX_KEPT_LENGTH]
+        if self and len(self) + len(new) > MAX_KEPT:
+            for chunk in list(self)[min(len(self), MAX_KEPT) // 2:]:
+                del self[chunk]
+            new = [c for c in chunks - self.keys() if len(c) <= _MAX_KEPT_LENGTH]
+        self.update(zip(new, self.encode([self.prefix + c for c in new])))
+
 
 class TextEncoder:
-    """Ids of whole texts, given a function that encodes one chunk."""
+    """Ids of whole texts, given a function that encodes a list of chunks."""
 
-    def __init__(self, encode_chunk: Encode, specials: dict[str, int]):
-        self.after_space = _Known(encode_chunk, " ")
-        self.as_is = _Known(encode_chunk, "")
-        self.specials = {s: np.array([i], dtype="<u4").tobytes() for s, i in specials.items()}
+    def __init__(self, encode: Encode, specials: dict[str, int]):
+        self.after_space = _Known(encode, " ")
+        self.as_is = _Known(encode, "")
+        self.specials = {s: _ID_BYTES.pack(i) for s, i in specials.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian 32-bit bytes; null counts as empty."""
+        return _joined(self._parts(text))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; the new chunks of many texts are encoded together."""
+        group, chars = [], 0
+        for text in texts:
+            group.append(self._parts(text))
+            chars += len(text or "")
+            if chars >= GROUP_CHARS:
+                yield from self._encode_group(group)
+                group, chars = [], 0
+        yield from self._encode_group(group)
+
+    def _encode_group(self, group: list[_Parts]) -> Iterator[bytes]:
+        for table in (self.after_space, self.as_is):
+            table.learn(set().union(*(chunks for parts in group for used, chunks in parts if used is table)))
+        return map(_joined, group)
+
+    def _parts(self, text: str | None) -> _Parts:
+        """Chunks of ``text`` in order, each run with the table that has its ids."""
         if not text:
-            return b""
+            return []
         if any(s in text for s in self.specials):
-            return b"".join(self.specials.get(part) or self._plain(part)
-                            for part in self.cut.split(text) if part)
+            return [found for part in self.cut.split(text) if part
+                    for found in ([(self.specials, [part])] if part in self.specials else self._plain(part))]
         return self._plain(text)
 
-    def _plain(self, text: str) -> bytes:
+    def _plain(self, text: str) -> _Parts:
         if _WIDE_GAP.search(text):
-            return b"".join(map(self.as_is.__getitem__, CHUNK.findall(text)))
+            return [(self.as_is, CHUNK.findall(text))]
         first, *rest = text.split(" ")
-        head = self.as_is[first] if first else b""
-        return head + b"".join(map(self.after_space.__getitem__, rest))
+        return [(self.as_is, [first] if first else []), (self.after_space, rest)]
+
+
+def _joined(parts: _Parts) -> bytes:
+    return b"".join([b"".join(map(table.__getitem__, chunks)) for table, chunks in parts])
 
 
 @lru_cache(maxsize=2)
@@ -105,14 +156,10 @@ def library_encoder(path: str) -> TextEncoder:
     model = tokenizer.model
 
     def encode_chunk(chunk: str) -> list[int]:
-        stem = chunk.rstrip(_PUNCTUATION)
-        word = stem[1:] if stem[:1] == " " else stem
-        if word.isalpha() and max(word) < "ɐ":
-            # One run of letters, then one run of punctuation: two pieces of the split pattern.
-            ids = [t.id for t in model.tokenize(as_letters(stem))]
-            if len(stem) < len(chunk):
-                ids += [t.id for t in model.tokenize(chunk[len(stem):])]
-            return ids
+        pieces = word_and_marks(chunk)
+        if pieces:
+            return [t.id for piece in pieces for t in model.tokenize(as_letters(piece))]
         return tokenizer.encode(chunk, add_special_tokens=False).ids
 
-    return TextEncoder(encode_chunk, read_specials(path))
+    return TextEncoder(lambda chunks: [b"".join(map(_ID_BYTES.pack, encode_chunk(c))) for c in chunks],
+                       read_specials(path))

@@ -50,6 +50,18 @@ def test_both_encoders_equal_the_library_on_random_texts(path, library):
         assert bpe.prefix_encoder(path)(text) == expected, repr(text)
 
 
+def test_texts_encoded_together_equal_the_library_when_the_word_table_overflows(path, library, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_KEPT", 300)
+    monkeypatch.setattr(encoding, "GROUP_CHARS", 5000)
+    draw = random.Random(6)
+    letters = "abcdeinorst" * 3 + "é中😀'.,"
+    words = ["".join(draw.choice(letters) for _ in range(draw.randint(1, 90))) for _ in range(900)]
+    texts = [None, "", *(" ".join(draw.choices(words, k=40)) for _ in range(60)), "x" * 20_000, "a  b<|endoftext|>"]
+    encoder = bpe.TextEncoder(bpe.PrefixEncoder(path).encode_chunks, encoding.read_specials(path))
+    for text, ids in zip(texts, encoder.encode_all(texts), strict=True):
+        assert ids == np.array(_ids(library, text), "<u4").tobytes()
+
+
 def test_blocks_round_trip_with_outliers():
     random_ids = np.random.default_rng(1)
     for n in (0, 1, 127, 128, 129, 5000):
