@@ -5,9 +5,9 @@ oldest first.  The jobs are multi-hop:
 
 * ``pitch_landing_job`` processes each micro-batch with ``foreachBatch``:
   the record with the smallest ``src_order`` per pitch key, minus the keys
-  emitted by earlier epochs, is appended to the first-record table (the
-  seen-key state, partitioned by game date so each batch only reads the
-  dates it touches).  The small aggregates (per bucket, per batter and
+  emitted by earlier epochs, is appended to the first-record table.  That
+  table is the seen-key state, and each batch reads all its keys, so the cost
+  of a batch grows with the history.  The aggregates (per bucket, per batter and
   bucket, per day) are rolled forward as previous snapshot plus the batch's
   delta.  Every output is written per epoch and published by a marker, so a
   replayed epoch after a stop neither loses nor double counts.  All work is
