@@ -26,8 +26,7 @@ from swingtake.llm.vectors import matrix, usable
 
 SIMILAR = 0.9
 FIT_ROWS = 10_000           # vectors the rotations are learned on, at most
-RECALL_AT = 0.95            # cosine at which RECALL of the pairs must meet in some table
-RECALL = 0.93
+RECALL = 0.93               # share of the pairs at cosine SIMILAR that must meet in some table
 BLOCK_ROWS = 2000           # rows of a bucket compared at once
 GROUP_ROWS = 20_000         # rows of small buckets handled together
 
@@ -35,7 +34,7 @@ GROUP_ROWS = 20_000         # rows of small buckets handled together
 def table_shape(rows: int) -> tuple[int, int]:
     """Number of tables and bits of each for so many vectors."""
     bits = min(60, max(8, math.ceil(math.log2(max(rows, 2))) + 2))
-    agree = (1 - math.acos(RECALL_AT) / math.pi) ** bits
+    agree = (1 - math.acos(SIMILAR) / math.pi) ** bits
     return math.ceil(math.log(1 - RECALL) / math.log(1 - agree)), bits
 
 

@@ -49,6 +49,20 @@ def test_near_vectors_find_the_pairs(spark):
     assert found[900]["component_id"] == 3 and all(found[i]["n_links"] == 0 and found[i]["kept"] for i in (901, 902, 903))
 
 
+def test_pairs_just_above_the_threshold_are_found(spark):
+    """Random vectors, each with one partner at a cosine between 0.90 and 0.93."""
+    r = np.random.default_rng(5)
+    a, b = r.normal(size=(2, 1000, 16))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    cosine = r.uniform(0.901, 0.93, size=(1000, 1))
+    partners = cosine * a + np.sqrt(1 - cosine ** 2) * b
+    rows = [(v.tolist(), i, 0) for i, v in enumerate(np.vstack([a, partners]))]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, ROWS))
+    assert found.agg(F.sum("n_links")).first()[0] >= 0.93 * 2000
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], ROWS)
     assert near_vectors.near_vectors(none).count() == 0 and top_k.top_k(none, F.lit(True)).count() == 0
