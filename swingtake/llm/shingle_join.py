@@ -112,16 +112,20 @@ def segments(band: int, plan: int) -> int:
     return int(np.ceil(share * largest)) + (PLANS[plan] > 0)
 
 
-def cheapest_plan(found: np.ndarray) -> int:
-    """The first plan that covers this set against every possible larger partner."""
-    n = len(found)
+def covering_plans(found: np.ndarray) -> int:
+    """Bit mask of the plans that cover this set against every possible larger partner.
+
+    A set that one plan covers may be missed by a dearer one, as its shingles fall
+    into other segments.
+    """
+    n, mask = len(found), 1 << len(PLANS) - 1
     band = bisect_right(BANDS, n) - 1
     most = 2 if BANDS[band] < SHORT else 1
     for plan in range(len(PLANS) - 1):
         counts = np.bincount((found % _U(segments(band, plan))).astype(np.int64))
         if int(np.minimum(counts, most).sum()) > n // 4:
-            return plan
-    return len(PLANS) - 1
+            mask |= 1 << plan
+    return mask
 
 
 def keys(found: np.ndarray, plans: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -172,11 +176,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(found))
             sums.append(int(found.sum(dtype=np.uint64).view(np.int64)))
             mixes.append(int(_mix(found ^ _BASE).sum(dtype=np.uint64).view(np.int64)))
-            plans.append(cheapest_plan(found) if len(found) >= BANDS[0] else 0)
+            plans.append(covering_plans(found) if len(found) >= BANDS[0] else 0)
         yield pa.RecordBatch.from_pydict({
             "doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()),
             "sum": pa.array(sums, pa.int64()), "mix": pa.array(mixes, pa.int64()),
-            "plan": pa.array(plans, pa.int32())})
+            "plans": pa.array(plans, pa.int32())})
 
 
 def _jaccard_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,15 +291,16 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     ship_package(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     sets = settle(texts.mapInArrow(
-        _describe, "doc_id long, n_shingles long, sum long, mix long, plan int"), "shingle-sets")
+        _describe, "doc_id long, n_shingles long, sum long, mix long, plans int"), "shingle-sets")
     same = ["n_shingles", "sum", "mix"]
     classes = settle(sets.where("n_shingles > 0").groupBy(*same)
-                     .agg(F.min("doc_id").alias("first_id"), F.max("plan").alias("plan")), "shingle-classes")
-    sizes = classes.where(F.col("n_shingles") >= BANDS[0]).groupBy("n_shingles").agg(F.max("plan").alias("plan"))
-    plans: dict[int, int] = {}
+                     .agg(F.min("doc_id").alias("first_id"), F.bit_and("plans").alias("plans")), "shingle-classes")
+    sizes = classes.where(F.col("n_shingles") >= BANDS[0]).groupBy("n_shingles").agg(F.bit_and("plans").alias("plans"))
+    common: dict[int, int] = {}     # plans that cover every document of a band
     for row in sizes.collect():     # one row per distinct size
         band = bisect_right(BANDS, row["n_shingles"]) - 1
-        plans[band] = max(plans.get(band, 0), row["plan"])
+        common[band] = common.get(band, -1) & row["plans"]
+    plans = {band: (mask & -mask).bit_length() - 1 for band, mask in common.items()}
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
