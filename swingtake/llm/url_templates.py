@@ -3,7 +3,8 @@
 Rules judge the pages they fit.  The others are judged by where they lie on
 their host: paths are generalised into a tree of templates, branches whose
 labelled pages behave alike are merged, and a template is rejected when most of
-its labelled pages were blocked.
+its pages were blocked by rules.  Segments that a rule names are never generalised
+with their siblings: a rule on one section says nothing about the others.
 """
 
 from __future__ import annotations
@@ -40,6 +41,11 @@ class Rule:
     def text(self) -> str:
         return self.host + self.path
 
+    @property
+    def depth(self) -> int:
+        """Number of path segments that the rule names."""
+        return self.path.rstrip("/").count("/")
+
 
 def with_host_and_path(df: DataFrame, url: str = "url") -> DataFrame:
     """Add ``host`` (A-Z in lower case) and ``path``; both are empty without ``://``."""
@@ -68,7 +74,10 @@ def _template() -> Column:
 
 
 def _generalise(paths: DataFrame) -> DataFrame:
-    """Replace segments in ``template`` where a node of the tree has too many children."""
+    """Replace segments in ``template`` where a node of the tree has too many children.
+
+    The first ``named`` segments of a path, those that a rule names, stay.
+    """
     for level in range(DEPTH):
         parent = F.slice("template", 1, level)
         child = F.get("template", F.lit(level))
@@ -77,7 +86,7 @@ def _generalise(paths: DataFrame) -> DataFrame:
             .groupBy("host", "parent").count().where(F.col("count") > MAX_CHILDREN)
             .select("host", "parent", F.lit(True).alias("wide")), "wide-nodes"))
         paths = (paths.withColumn("parent", parent).join(wide, ["host", "parent"], "left")
-                 .withColumn("template", F.when(F.col("wide") & child.isNotNull(), F.concat(
+                 .withColumn("template", F.when(F.col("wide") & child.isNotNull() & (F.col("named") <= level), F.concat(
                      "parent", F.array(F.lit(VARIABLE)), F.slice("template", level + 2, DEPTH + 1)))
                      .otherwise(F.col("template")))
                  .drop("parent", "wide"))
@@ -85,7 +94,7 @@ def _generalise(paths: DataFrame) -> DataFrame:
 
 
 def _alike(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether the shares of blocked pages in (labelled, blocked) may be equal (Hoeffding)."""
+    """Whether the shares of blocked pages in (labelled, blocked, ...) may be equal (Hoeffding)."""
     if not a[0] or not b[0]:
         return False
     reach = math.sqrt(0.5 * math.log(2 / CONFIDENCE)) * (1 / math.sqrt(a[0]) + 1 / math.sqrt(b[0]))
@@ -93,13 +102,13 @@ def _alike(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def reject_templates(rows: pd.DataFrame) -> pd.DataFrame:
-    """Rejected templates of one host, from ``template``, ``labelled`` and ``blocked``.
+    """Rejected templates of one host, from ``template``, ``pages``, ``labelled`` and ``blocked``.
 
     From the root down, siblings merge when they lead to the same kinds of pages
     and their labelled pages do not differ beyond chance.
     """
     branches = [list(t) for t in rows["template"]]
-    counts = rows[["labelled", "blocked"]].to_numpy(dtype=float)
+    counts = rows[["labelled", "blocked", "pages"]].to_numpy(dtype=float)
     for level in range(DEPTH + 1):
         nodes: dict[tuple, dict[str, list[int]]] = {}
         for i, t in enumerate(branches):
@@ -121,7 +130,7 @@ def reject_templates(rows: pd.DataFrame) -> pd.DataFrame:
     pooled: dict[tuple, np.ndarray] = {}
     for t, c in zip(branches, counts):
         pooled[tuple(t)] = pooled.get(tuple(t), 0) + c
-    bad = [pooled[tuple(t)][1] / (pooled[tuple(t)][0] + SMOOTHING) >= REJECT_AT for t in branches]
+    bad = [pooled[tuple(t)][1] / (pooled[tuple(t)][2] + SMOOTHING) >= REJECT_AT for t in branches]
     return rows.loc[bad, ["host", "template"]]
 
 
@@ -137,12 +146,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     verdicts = F.create_map(*[F.lit(x) for r in rules for x in (r.text, r.verdict)]) if rules else None
     ruled = with_host_and_path(pages.drop("rule", "verdict"), url).withColumn("rule", rule_of(rules))
     ruled = ruled.withColumn("_ruled", verdicts[F.col("rule")] if rules else F.lit(None).cast("string"))
-    paths = settle(ruled.select("host", _template().alias("own"), "_ruled").groupBy("host", "own")
-                   .agg(F.count("_ruled").alias("labelled"), F.count_if(F.col("_ruled") == "block").alias("blocked")),
+    depths = F.create_map(*[F.lit(x) for r in rules for x in (r.text, r.depth)])[F.col("rule")] if rules else F.lit(0)
+    paths = settle(ruled.select("host", _template().alias("own"), "_ruled", F.coalesce(depths, F.lit(0)).alias("named"))
+                   .groupBy("host", "own")
+                   .agg(F.count(F.lit(1)).alias("pages"), F.count("_ruled").alias("labelled"),
+                        F.count_if(F.col("_ruled") == "block").alias("blocked"), F.max("named").alias("named")),
                    "url-paths")
     placed = _generalise(paths.withColumn("template", F.col("own")))
-    totals = placed.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"),
-                                                    F.sum("blocked").alias("blocked"))
+    totals = placed.groupBy("host", "template").agg(
+        *[F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")])
     # Only hosts with blocked pages can have rejected templates.
     suspect = totals.groupBy("host").agg(F.sum("blocked").alias("n")).where("n > 0").select("host")
 
