@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from swingtake.llm import (
     bpe,
+    filter_audit,
+    license_scan,
     near_vectors,
     packing,
     personal_data,
+    ranked_search,
     shingle_join,
     token_blocks,
     top_k,
@@ -130,3 +133,33 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the URL of every page."""
     pages = _read(spark, data_dir, "pages").select("page_id", "url")
     return url_templates.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+# Phrases whose every place counts, with the label each stands for.
+LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find fixed licence phrases and notices of common licences in all documents."""
+    found = license_scan.scan_licenses(_read(spark, data_dir, "documents"), LICENSE_PHRASES)
+    base = F.filter("notices", lambda x: x["fixed"])
+
+    def labels(of):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(of, lambda x: x["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+        F.array_min(F.transform(base, lambda x: x["start"])).alias("first_word"),
+        F.array_max(F.transform(base, lambda x: x["start"])).alias("last_word"),
+        labels(base).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda x: x["share"])), F.lit(0.0)).alias("score"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the text of each benchmark item."""
+    return ranked_search.rank_documents(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove, by language, in every order they can run in."""
+    return filter_audit.audit_filters(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
