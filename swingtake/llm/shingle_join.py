@@ -30,10 +30,12 @@ from swingtake.llm.runtime import settle, ship_package
 from swingtake.operators.small import bounded_broadcast
 
 WORDS = 5                   # words of a shingle
-LARGE_FAMILY = 64           # documents; larger families are compared in blocks
-BLOCK_DOCS = 500
-SHORT = 48                  # sets below this size use one-deletion neighbourhoods
+CROWD = 16                  # documents; those of a key with more are first compared with a few centres
+CENTRES = 4                 # centres for each document in a turn
+TURNS = 2
+BLOCK_DOCS = 500            # documents of a crowd's parts compared all with all
 _COLUMNS = 4096             # shingles of a block looked at together
+SHORT = 48                  # sets below this size use one-deletion neighbourhoods
 _U = np.uint64
 _TABLE = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64)
 _BASE = _U(0x9E3779B97F4A7C15)
@@ -183,6 +185,15 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "plans": pa.array(plans, pa.int32())})
 
 
+def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of a document, with the number of all of them."""
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found = shingles(text.as_py())
+            yield pa.RecordBatch.from_pydict({
+                "id": np.full(len(found), doc_id), "shingle": found.view(np.int64), "n": np.full(len(found), len(found))})
+
+
 def _jaccard_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b, text of a, text of b) whose sets are similar enough."""
     for batch in batches:
@@ -218,6 +229,23 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                   .mapInArrow(_jaccard_links, "a long, b long"), "shingle-links")
 
 
+def _with_part(members: DataFrame, known: DataFrame | None) -> DataFrame:
+    """``members`` with the ``part`` of each document: the smallest id it is ``known`` to hang together with."""
+    if known is None:
+        return members.withColumn("part", F.col("id"))
+    known = known.withColumnRenamed("component", "part")
+    return settle(members.join(known, "id", "left").withColumn("part", F.coalesce("part", "id")), "shingle-parts")
+
+
+def _centre_pairs(placed: DataFrame, turn: int) -> DataFrame:
+    """For each document some centres of its keys that belong to other parts."""
+    centres = placed.groupBy("key").agg(F.min_by(F.struct("id", "part"), F.xxhash64("key", "id", F.lit(turn))).alias("c"))
+    met = (placed.join(centres, "key").where("part != c.part")
+           .select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b"), "id").distinct())
+    some = Window.partitionBy("id").orderBy(F.xxhash64("a", "b"))
+    return met.withColumn("at", F.row_number().over(some)).where(F.col("at") <= CENTRES).select("a", "b").distinct()
+
+
 def _family_links(rows: pd.DataFrame) -> pd.DataFrame:
     """Each document with the smallest one it hangs together with, all compared with all."""
     ids, found = rows["id"].to_numpy(), [shingles(t) for t in rows["text"]]
@@ -243,40 +271,73 @@ def _family_links(rows: pd.DataFrame) -> pd.DataFrame:
         root = lower
 
 
+def _rare_shingles(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """``shingle``, ``id``, ``part`` and the documents ``often`` of the keys by which the parts of crowds can meet.
+
+    Similar sets share one of the rarest fifth of their shingles, in one order for
+    all.  A text that its crowd has not taken in holds many shingles of its own.
+    """
+    split = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("key")
+    open_ids = settle(placed.join(split, "key", "leftsemi").select("id", "part").distinct(), "open-documents")
+    found = settle(texts.withColumnRenamed("doc_id", "id").join(bounded_broadcast(open_ids.select("id")), "id", "leftsemi")
+                   .mapInArrow(_all_shingles, "id long, shingle long, n long"), "open-shingles")
+    often = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("often"))
+    rarest = Window.partitionBy("id").orderBy("often", "shingle")
+    first = (found.join(often, "shingle").withColumn("at", F.row_number().over(rarest))
+             .where("often > 1 AND at <= n - (4 * n + 4) DIV 5 + 1").select("shingle", "id").join(open_ids, "id"))
+    first = settle(first, "rare-shingles")
+    meet = first.groupBy("shingle").agg(F.count(F.lit(1)).alias("often"), F.min("part").alias("low"), F.max("part").alias("high"))
+    return settle(first.join(meet.where("low < high").drop("low", "high"), "shingle"), "rare-shingles")
+
+
+def _crowd_links(rare: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the parts of crowds whose documents share frequent keys.
+
+    Documents meet in blocks.  A large part has blocks of its own, which never meet
+    each other, so only what is left over is compared with the whole crowd.
+    """
+    firsts = rare.groupBy("shingle").agg(F.min("id").alias("first"))
+    family = components(rare.join(firsts, "shingle").select("id", "first"), "id", "first").withColumnRenamed("component", "family")
+    members = settle(rare.select("id", "part").distinct().join(family, "id"), "families")
+    sizes = members.groupBy("family", "part").agg(F.count(F.lit(1)).alias("size"))
+    small = F.when(F.col("size") <= BLOCK_DOCS, F.col("size")).otherwise(0)
+    sizes = settle(sizes.withColumn("rest", F.sum(small).over(Window.partitionBy("family"))), "family-parts")
+    own = F.when(F.col("size") > BLOCK_DOCS, F.col("part"))
+    number = F.when(own.isNull(), F.pmod(F.xxhash64("part"), F.ceil(F.col("rest") / BLOCK_DOCS))).otherwise(
+        F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK_DOCS)))
+    dealt = settle(members.join(sizes, ["family", "part"]).withColumn("own", own)
+                   .select("id", "family", "own", F.xxhash64("family", "own", number).alias("block")), "family-blocks")
+    x, y = (dealt.select("family", F.col("own").alias("own" + n), F.col("block").alias("block" + n)).distinct() for n in "xy")
+    meetings = (x.join(y, "family").where("blockx <= blocky AND (ownx IS NULL OR owny IS NULL OR ownx != owny)")
+                .withColumn("meeting", F.xxhash64("blockx", "blocky")))
+    sides = meetings.select("meeting", F.explode(F.array_distinct(F.array("blockx", "blocky"))).alias("block"))
+    wanted = dealt.join(sides, "block").select("meeting", "id")
+    ids = bounded_broadcast(settle(dealt.select(F.col("id").alias("doc_id")), "family-ids"))
+    return settle(wanted.join(texts.join(ids, "doc_id", "leftsemi").withColumnRenamed("doc_id", "id"), "id")
+                  .groupBy("meeting").applyInPandas(_family_links, "a long, b long"), "family-links")
+
+
 def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links that connect all similar documents among those with a common key.
 
-    Documents whose keys lead to the same first document form a family.  Those of
-    large families are compared block by block, and others pair by pair, so that a
-    crowd of variants of one text is not written out as pairs.
+    Members of a crowded key are first compared with a few centres each, which
+    joins nearly all variants of a text to one part in a few turns.  Afterwards
+    only documents of different parts are compared: one link between two parts is
+    as good as all, so the work does not follow the pairs of a crowd.
     """
-    family = settle(members.groupBy("id").agg(F.min("first").alias("family")), "shingle-families")
-    for _ in range(2):      # the first document may lead on to another one
-        onward = family.select(F.col("id").alias("family"), F.col("family").alias("next"))
-        family = settle(family.join(onward, "family").select("id", F.col("next").alias("family")), "shingle-families")
-    sizes = family.groupBy("family").agg(F.count(F.lit(1)).alias("size"))
-    placed = settle(members.select("key", "id", "asks").join(family.join(sizes, "family"), "id"), "shingle-members")
-    large = F.col("size") > LARGE_FAMILY
-    x, y = (placed.select("key", *[F.col(c).alias(c + n) for c in ("id", "asks", "family", "size")]) for n in "xy")
-    pairs = (x.where(F.col("sizex") <= LARGE_FAMILY).join(y.where(F.col("sizey") <= LARGE_FAMILY), "key")
-             .where("idx < idy AND (asksx OR asksy)").select(F.col("idx").alias("a"), F.col("idy").alias("b")).distinct())
-    # Families that meet in a key, at least one of them large, by blocks of their documents.
-    blocks = F.ceil(F.col("size") / BLOCK_DOCS).cast("int")
-    of_key = placed.groupBy("key", "family").agg(F.first("size").alias("size"))
-    f, g = (of_key.select("key", F.col("family").alias("f" + n), blocks.alias("n" + n), large.alias("l" + n)) for n in "xy")
-    meetings = (f.where("lx").join(g, "key").where("NOT ly OR fx <= fy").select("fx", "nx", "fy", "ny").distinct()
-                .withColumn("bx", F.explode(F.sequence(F.lit(0), F.col("nx") - 1)))
-                .withColumn("by", F.explode(F.sequence(F.lit(0), F.col("ny") - 1)))
-                .where("fx != fy OR bx <= by").withColumn("meeting", F.xxhash64("fx", "bx", "fy", "by")))
-    sides = (meetings.select("meeting", F.col("fx").alias("family"), F.col("bx").alias("block"))
-             .union(meetings.select("meeting", "fy", "by")).distinct())
-    dealt = (family.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-             .select("id", "family", "block"))
-    wanted = settle(dealt.join(sides, ["family", "block"]).select("meeting", "id"), "family-meetings")
-    ids = bounded_broadcast(settle(wanted.select(F.col("id").alias("doc_id")).distinct(), "family-ids"))
-    crowds = (wanted.join(texts.join(ids, "doc_id", "leftsemi").withColumnRenamed("doc_id", "id"), "id")
-              .groupBy("meeting").applyInPandas(_family_links, "a long, b long"))
-    return _verify(pairs, texts).unionByName(settle(crowds, "family-links"))
+    crowded = settle(members.where(F.col("n") > CROWD).select("key", "id"), "crowded-keys")
+    links = known = None
+    for turn in range(TURNS):
+        found = _verify(_centre_pairs(_with_part(crowded, known), turn), texts)
+        links = found if links is None else links.unionByName(found)
+        known = components(links)
+    rare = _rare_shingles(_with_part(crowded, known), texts)
+    sparse = (_with_part(members.where(F.col("n") <= CROWD).select("key", "id", "asks"), known).select("key", "id", "asks", "part")
+              .union(rare.where(F.col("often") <= CROWD).select("shingle", "id", F.lit(True), "part")))
+    x, y = (sparse.select("key", *[F.col(c).alias(c + n) for c in ("id", "asks", "part")]) for n in "xy")
+    pairs = (x.join(y, "key").where("idx < idy AND partx != party AND (asksx OR asksy)")
+             .select(F.col("idx").alias("a"), F.col("idy").alias("b")).distinct())
+    return links.unionByName(_verify(pairs, texts)).unionByName(_crowd_links(rare.where(F.col("often") > CROWD), texts))
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -319,11 +380,11 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     met = (firsts.mapInArrow(keys_of, "key long, id long, spare int")
            .withColumns({"first": F.min("id").over(shared), "last": F.max("id").over(shared),
                          "n": F.count(F.lit(1)).over(shared)})
-           .where("first < last").drop("last"))
+           .where("first < last").drop("first", "last"))
     # The most frequent keys of a document are the spare ones: common passages find nobody.
     common_first = Window.partitionBy("id", F.col("spare") < 0).orderBy(F.desc("n"), "key")
     ranked = settle(met.withColumn("asks", (F.col("spare") >= 0) & (F.row_number().over(common_first) > F.col("spare")))
-                    .drop("n", "spare"), "shingle-keys")
+                    .drop("spare"), "shingle-keys")
     asked = ranked.where("asks").select("key").distinct()
     members = settle(ranked.join(asked, "key", "leftsemi"), "shingle-members")
     links = _links(members, texts)
