@@ -31,25 +31,25 @@ def _buckets(chain: DecisionChain) -> DataFrame:
     return freeze(dec.bucket_expected_values(_kept(chain), chain.min_obs))
 
 
-def bucket_expected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_expected_values(spark: SparkSession, data_dir: str, min_obs: int = dec.MIN_OBS) -> DataFrame:
     """Per location-pitch type-count bucket: row counts and swing/take values."""
-    return _buckets(DecisionChain(spark, data_dir))
+    return _buckets(DecisionChain(spark, data_dir, min_obs))
 
 
 BUCKET_EXPECTED_VALUES_SQL = "WITH " + KEPT_CTE + " SELECT * FROM buckets"
 
 
-def sparse_bucket_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+def sparse_bucket_fallback(spark: SparkSession, data_dir: str, min_obs: int = dec.MIN_OBS) -> DataFrame:
     """League fallback values: qualifying bucket values weighted by their rows."""
-    return dec.sparse_bucket_fallback(_buckets(DecisionChain(spark, data_dir)))
+    return dec.sparse_bucket_fallback(_buckets(DecisionChain(spark, data_dir, min_obs)))
 
 
 SPARSE_BUCKET_FALLBACK_SQL = "WITH " + KEPT_CTE + " SELECT * FROM fallback"
 
 
-def pitch_expected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def pitch_expected_values(spark: SparkSession, data_dir: str, min_obs: int = dec.MIN_OBS) -> DataFrame:
     """Every kept pitch with the swing and take values of its bucket or the fallback."""
-    chain = DecisionChain(spark, data_dir)
+    chain = DecisionChain(spark, data_dir, min_obs)
     kept = _kept(chain)
     evs = dec.pitch_expected_values(kept, freeze(dec.bucket_expected_values(kept, chain.min_obs)))
     return evs.select("src_order", *PITCH_KEY, "is_swing", "ev_swing", "ev_take",
@@ -62,9 +62,9 @@ SELECT src_order, game_pk, at_bat_number, pitch_number, is_swing, ev_swing, ev_t
 """
 
 
-def decision_regret(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_regret(spark: SparkSession, data_dir: str, min_obs: int = dec.MIN_OBS) -> DataFrame:
     """Cost of each kept pitch's choice against the better action."""
-    chain = DecisionChain(spark, data_dir)
+    chain = DecisionChain(spark, data_dir, min_obs)
     kept = _kept(chain)
     evs = dec.pitch_expected_values(kept, freeze(dec.bucket_expected_values(kept, chain.min_obs)))
     return dec.decision_regret_columns(evs).select(
@@ -77,9 +77,9 @@ SELECT game_pk, at_bat_number, pitch_number, chosen_ev, best_ev,
 """
 
 
-def decision_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_features(spark: SparkSession, data_dir: str, min_obs: int = dec.MIN_OBS) -> DataFrame:
     """The feature table, written as a stage table and read back."""
-    chain = DecisionChain(spark, data_dir)
+    chain = DecisionChain(spark, data_dir, min_obs)
     features = chain.features()
     log.info("feature rows: %d", chain.counts["features"])
     return features
@@ -99,9 +99,9 @@ SELECT batter, count(*) AS n_rows FROM features GROUP BY batter
 """
 
 
-def bucket_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def bucket_coverage(spark: SparkSession, data_dir: str, min_obs: int = dec.MIN_OBS) -> DataFrame:
     """Buckets and rows with their own swing/take values, per pitch type and count."""
-    b = _buckets(DecisionChain(spark, data_dir))
+    b = _buckets(DecisionChain(spark, data_dir, min_obs))
     both = F.col("ev_swing").isNotNull() & F.col("ev_take").isNotNull()
     return b.groupBy("pitch_type", "balls", "strikes").agg(
         F.count(F.lit(1)).alias("n_buckets"),

@@ -8,7 +8,6 @@ explains; so are the cross-validation results.
 from __future__ import annotations
 
 import logging
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from functools import partial
@@ -176,9 +175,9 @@ ONE_HOT_ENCODE_SQL = ("WITH " + KEPT_CTE + ", slots AS (SELECT 'pitch_type' AS s
 EXPLAIN_SAMPLE_SQL = "WITH " + KEPT_CTE + " SELECT * FROM features ORDER BY src_order LIMIT 10000"
 
 
-def group_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batters assigned to five folds of balanced size, no batter in two folds."""
-    return assign_folds(DecisionChain(spark, data_dir).features(), "batter", N_FOLDS)
+def group_kfold(spark: SparkSession, data_dir: str, k: int = N_FOLDS) -> DataFrame:
+    """Batters assigned to ``k`` folds of balanced size, no batter in two folds."""
+    return assign_folds(DecisionChain(spark, data_dir).features(), "batter", k)
 
 
 # Training and validation -------------------------------------------------------------
@@ -219,14 +218,56 @@ def model_roundtrip(spark: SparkSession, data_dir: str,
     mc = _chain(spark, data_dir, settings)
     f = mc.features()
     fitted = mdl.fit_model(f, mc.settings)
-    path = f"{work_root(spark)}/roundtrip/{mc.token}-{uuid.uuid4().hex[:8]}"
-    fitted.write().save(path)
+    path = f"{work_root(spark)}/roundtrip/{mc.token}"
+    fitted.write().overwrite().save(path)
     inputs = [*mdl.NUMERIC_INPUTS, *mdl.CATEGORICAL_INPUTS]
     before = mdl.predict(fitted, f, keep=("src_order", *inputs)).withColumnRenamed("pred", "pred_before")
     return (mdl.predict(PipelineModel.load(path), before, keep=("src_order", "pred_before"))
             .withColumnRenamed("pred", "pred_after"))
 
 
+def backtest_seasons(features: DataFrame, settings: mdl.BoostSettings | None = None) -> list[tuple]:
+    """(season, n_train, n_test, mae, baseline_mae) of every season that has an earlier one.
+
+    A model fitted on all earlier seasons of ``features`` (with a ``season``
+    column) predicts the season; the baseline predicts the earlier seasons' mean label.
+    """
+    mdl.check_labels(features)
+    label = F.col(mdl.LABEL)
+    seasons = features.groupBy("season").agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("total")).orderBy("season").collect()
+
+    def tested(at: int) -> tuple:
+        season, n_train = seasons[at]["season"], sum(r["n"] for r in seasons[:at])
+        mean = sum(r["total"] for r in seasons[:at]) / n_train
+        model = mdl.fit_model(features.where(F.col("season") < season), settings)
+        scored = mdl.predict(model, features.where(F.col("season") == season), keep=(mdl.LABEL,))
+        r = scored.agg(F.count(F.lit(1)), F.avg(F.abs(F.col("pred") - label)), F.avg(F.abs(label - F.lit(mean)))).first()
+        return season, n_train, *r
+
+    turns = range(1, len(seasons))
+    with ThreadPoolExecutor(max(1, len(turns))) as pool:        # the models are independent
+        tasks = [inheritable_thread_target(features.sparkSession)(partial(tested, at)) for at in turns]
+        return [done.result() for done in [pool.submit(task) for task in tasks]]
+
+
+def season_backtest(spark: SparkSession, data_dir: str, settings: mdl.BoostSettings | None = None) -> DataFrame:
+    """Errors of models that were trained on past seasons only, by season predicted."""
+    mc = _chain(spark, data_dir, settings)
+    schema = "season int, n_train long, n_test long, mae double, baseline_mae double"
+
+    def write(path: str) -> int:
+        features = mc.chain.feature_table().withColumn("season", F.year("game_date")).persist()
+        try:
+            rows = backtest_seasons(features, mc.settings)
+        finally:
+            features.unpersist()
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(path)
+        return len(rows)
+
+    path, _ = mc.store.ensure_artifact("backtest", mc.token, write)
+    return spark.read.schema(schema).parquet(path)
+
+
 # Model-scored reports -------------------------------------------------------------------
 
 def batter_leaderboard(spark: SparkSession, data_dir: str,
@@ -277,9 +318,9 @@ def explain_sample_rows(features: DataFrame, n: int | None = EXPLAIN_SAMPLE_ROWS
     return features.orderBy("src_order").limit(n)
 
 
-def explain_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 10,000 feature rows in landing order."""
-    return explain_sample_rows(DecisionChain(spark, data_dir).features())
+def explain_sample(spark: SparkSession, data_dir: str, n: int = EXPLAIN_SAMPLE_ROWS) -> DataFrame:
+    """The first ``n`` feature rows in landing order."""
+    return explain_sample_rows(DecisionChain(spark, data_dir).features(), n)
 
 
 def gain_importance(spark: SparkSession, data_dir: str,

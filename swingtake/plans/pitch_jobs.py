@@ -186,9 +186,9 @@ SELECT * FROM pitches WHERE game_date BETWEEN DATE '2022-03-31' AND DATE '2022-1
 """
 
 
-def season_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three season ranges appended by column name, all columns."""
-    return tables.season_union(tables.read_pitches(spark, data_dir))
+def season_union(spark: SparkSession, data_dir: str, parts=None) -> DataFrame:
+    """Date ranges appended by column name; ``parts`` lists (from, to, columns), by default the three seasons."""
+    return tables.season_union(tables.read_pitches(spark, data_dir), parts)
 
 
 SEASON_UNION_SQL = """
@@ -198,9 +198,9 @@ UNION ALL SELECT * FROM pitches WHERE game_date BETWEEN DATE '2024-03-28' AND DA
 """
 
 
-def ingest_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw pitch table of the default season ranges, written partitioned by season."""
-    chain = DecisionChain(spark, data_dir)
+def ingest_seasons(spark: SparkSession, data_dir: str, ranges=tables.DEFAULT_SEASON_RANGES) -> DataFrame:
+    """Raw pitch table of several date ranges, written partitioned by season."""
+    chain = DecisionChain(spark, data_dir, ranges=ranges)
     raw = chain.raw()
     log.info("raw pitch table: %d rows", chain.counts["raw"])
     return raw.select(*tables.PITCH_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from swingtake.operators.cleaning import bounds_filter, first_delivered
 from swingtake.plans.stages import StageStore, input_token
 from swingtake.sources import feed
+from swingtake.sources.csv_tables import PITCH_TYPES, read_pitch_csv, write_pitch_csv
+from swingtake.sources.landed import LandedPitches, added_to
 from swingtake.sources.tables import PITCH_COLUMNS
 from swingtake.streaming import jobs as sj
 from tests.rows import pitch_rows
@@ -64,24 +67,71 @@ def test_quarantine_reasons_and_partition_of_lines(spark):
 def test_feed_load_is_idempotent_per_file(spark):
     work = tempfile.mkdtemp(prefix="swingtake-feed-", dir="/tmp")
     df = _lines(spark, [GOOD] * 6)
-    first = feed.load_feed_files(spark, df, f"{work}/t", f"{work}/q")
-    again = feed.load_feed_files(spark, df, f"{work}/t", f"{work}/q")
+    landed = LandedPitches(spark, work)
+    first, again = landed.load(df), landed.load(df)
     assert first["accepted"] == 6 and again["accepted"] == 0
-    assert feed.read_loaded(spark, f"{work}/t").count() == 6
+    assert landed.accepted().count() == 6
 
 
 def test_new_files_join_the_loaded_ones(spark):
     work = tempfile.mkdtemp(prefix="swingtake-feed-", dir="/tmp")
     # Made-up lines: the first file has only rejected ones.
     lines = _lines(spark, [_with(batter="n/a")] * 3 + [GOOD] * 6)
-    early, target = lines.where("file_name = 'batch_0.csv'"), (f"{work}/t", f"{work}/q")
-    assert feed.load_feed_files(spark, early, *target) == {"accepted": 0, "rejected": 3}
-    assert feed.read_loaded(spark, target[0]).count() == 0
-    assert feed.load_feed_files(spark, early, *target) == {"accepted": 0, "rejected": 0}
+    early, landed = lines.where("file_name = 'batch_0.csv'"), LandedPitches(spark, work)
+    assert landed.load(early) == {"accepted": 0, "rejected": 3}
+    assert landed.accepted().count() == 0
+    assert landed.load(early) == {"accepted": 0, "rejected": 0}
     two = lines.where("file_name != 'batch_2.csv'")
-    assert feed.load_feed_files(spark, two, *target) == {"accepted": 3, "rejected": 0}
-    assert feed.load_feed_files(spark, lines, *target) == {"accepted": 3, "rejected": 0}
-    assert sorted(r["landed_seq"] for r in feed.read_loaded(spark, target[0]).collect()) == [3, 4, 5, 6, 7, 8]
+    assert landed.load(two) == {"accepted": 3, "rejected": 0}
+    assert landed.load(lines) == {"accepted": 3, "rejected": 0}
+    assert sorted(r["landed_seq"] for r in landed.accepted().collect()) == [3, 4, 5, 6, 7, 8]
+
+
+def test_ledger_tells_new_lines_from_repeated_ones(spark):
+    """Made-up lines; the pitch with number 1 is in the table already, others come twice."""
+    numbers = [1, 2, 2, 3, 4, 1, 4, 5, None]
+    lines = _lines(spark, [_with(pitch_number=str(n) if n else "") for n in numbers])
+    pitches = pitch_rows(spark, [{"game_pk": 900, "pitch_number": 1}])
+    expected = [("batch_0.csv", 0, 3, 3, 0, 1, 2), ("batch_1.csv", 3, 3, 3, 0, 2, 1), ("batch_2.csv", 6, 3, 2, 1, 1, 1)]
+    at_once, in_turn = (LandedPitches(spark, tempfile.mkdtemp(prefix="swingtake-feed-", dir="/tmp")) for _ in "ab")
+    at_once.load(lines, pitches)
+    for name in ("batch_0.csv", "batch_1.csv", "batch_2.csv"):
+        in_turn.load(lines.where(F.col("file_name") <= name), pitches)
+    for landed in (at_once, in_turn):
+        assert [tuple(r) for r in landed.ledger().orderBy("file_name").collect()] == expected
+        assert landed.accepted().count() == 8
+        assert [r["reason"] for r in landed.quarantine().collect()] == ["missing_required"]
+    whole = added_to(pitches, at_once.accepted())
+    assert [(r[0], r[1]) for r in whole.orderBy("src_order").select("src_order", "pitch_number").collect()] == [
+        (i + 1, n) for i, n in enumerate([1, 1, 2, 2, 3, 4, 1, 4, 5])]
+
+
+def test_lines_of_a_stopped_load_are_loaded_again(spark):
+    landed = LandedPitches(spark, tempfile.mkdtemp(prefix="swingtake-feed-", dir="/tmp"))
+    lines = _lines(spark, [GOOD] * 3)
+    # Made-up remains of a load that stopped before its ledger rows were written.
+    feed.judged_lines(lines).withColumn("accepted", F.lit(True)).write.partitionBy("accepted").parquet(
+        f"{landed.root}/lines/load=rstopped")
+    assert landed.accepted().count() == 0
+    assert landed.load(lines) == {"accepted": 3, "rejected": 0} and landed.accepted().count() == 3
+
+
+def test_pitch_csv_returns_every_value(spark):
+    """Made-up texts with everything that can break a CSV file, in files with other column orders."""
+    texts = ['a,b', '"', 'say "x", then', 'back\\slash\\', 'two\nlines', 'r\r\nn', '\rcr', ' blanks ', 'é—ñ', "", None, ",", '\\"', '#']
+    rows = [{"des": t, "description": t, "plate_x": 0.1 + i * 1e-7, "delta_run_exp": -1.5e-9 * i, "on_1b": None if i % 2 else 8000001,
+             "loaded_at": dt.datetime(2023, 5, 2, 3, 0, 0, i), "release_speed": float("nan") if i == 3 else 95.5}
+            for i, t in enumerate(texts)]
+    pitches = pitch_rows(spark, rows)
+    work = tempfile.mkdtemp(prefix="swingtake-csv-", dir="/tmp")
+    columns = list(PITCH_TYPES)
+    write_pitch_csv(pitches.where("src_order % 2 = 0"), f"{work}/a", columns[::-1])
+    write_pitch_csv(pitches.where("src_order % 2 = 1"), f"{work}/b", columns[5:] + columns[:5])
+    clean = pitches.replace(float("nan"), None).replace("", None)
+    for paths in ([f"{work}/a", f"{work}/b"], [f"{work}/b", f"{work}/a"], f"{work}/*"):
+        read = read_pitch_csv(spark, paths)
+        assert read.dtypes == pitches.dtypes
+        assert sorted(map(repr, read.collect())) == sorted(map(repr, clean.collect()))
 
 
 def test_csv_files_are_read_by_column_name(spark):

@@ -223,6 +223,24 @@ def test_grouped_cross_validation_partitions_rows(spark, data_root):
     assert min(maes) <= summary["m"] <= max(maes) and summary["s"] >= 0
 
 
+def test_season_backtest_trains_on_the_past_only(spark, data_root):
+    from swingtake.plans import model_jobs as mj
+
+    few = mdl.BoostSettings(n_trees=3, max_depth=3, learning_rate=0.3)
+    rows = mj.season_backtest(spark, f"{data_root}/sf0.1", settings=few).orderBy("season").collect()
+    sizes = dict(mj.ModelChain(spark, f"{data_root}/sf0.1", few).chain.feature_table()
+                 .groupBy(F.year("game_date")).count().collect())
+    assert [r["season"] for r in rows] == sorted(sizes)[1:]
+    for r in rows:
+        assert r["n_train"] == sum(n for season, n in sizes.items() if season < r["season"]) and r["n_test"] == sizes[r["season"]]
+        assert math.isfinite(r["mae"]) and 0 <= r["mae"] and r["baseline_mae"] > 0
+    # A made-up table whose label is the same in all seasons: both errors are 0.
+    flat = mj.ModelChain(spark, f"{data_root}/sf0.001", few).features().limit(300).withColumn("decision_delta", F.lit(-0.5))
+    flat = flat.withColumn("season", (2020 + F.col("src_order") % 2).cast("int"))
+    (season, n_train, n_test, mae, baseline), = mj.backtest_seasons(flat, few)
+    assert season == 2021 and n_train + n_test == 300 and mae == pytest.approx(0) and baseline == pytest.approx(0)
+
+
 def test_model_jobs_keep_their_laws(spark, data_root):
     from swingtake.plans import model_jobs as mj
 
