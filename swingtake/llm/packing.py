@@ -24,7 +24,6 @@ from swingtake.llm.runtime import parts_for, settle, ship_package
 
 SEQUENCE_LENGTH = 2048
 GROUP_PIECES = 50_000       # pieces packed together in one task
-MAX_ROUNDS = 4              # exchanges between groups
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -130,14 +129,16 @@ def _packer(size: int, turn: int):
 
 
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_LENGTH,
-                group_pieces: int = GROUP_PIECES, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+                group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length`` of 1 to ``size``.
 
-    Pieces lie in their sequence without gaps from offset 0.  Other columns
-    are kept.
+    Pieces lie in their sequence without gaps from offset 0.  Other columns are
+    kept; those with the two names are replaced.  Groups exchange sequences until
+    an exchange saves none.
     """
     spark = pieces.sparkSession
     ship_package(spark)
+    pieces = pieces.drop("sequence_id", "offset")
     columns = pieces.columns
     names = [f"_c{i}" for i in range(len(columns))]
     rows = pieces.toDF(*names).withColumn("length", F.col(names[columns.index("length")]).cast("long"))
@@ -146,10 +147,10 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_LENGTH,
         "offset": F.lit(0).cast("long"), "settled": F.col("length") == size}), "packing-0")
     done = [rows.where("settled").withColumn("sequence_id", -1 - F.col("sequence_id"))]
     open_rows = rows.where("NOT settled")
-    groups = 0
-    for turn in range(max_rounds + 1):
-        n = open_rows.count()
-        if not n or groups == 1:
+    turn, groups, saved = 0, 0, True
+    while saved and groups != 1:
+        n, before = open_rows.agg(F.count(F.lit(1)), F.count_distinct("sequence_id")).first()
+        if not n:
             break
         # Whole sequences move, so a group can fall back on what it was dealt.
         groups = parts_for(n, group_pieces)
@@ -158,6 +159,8 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_LENGTH,
                       f"packing-{turn + 1}")
         done.append(rows.where("settled"))
         open_rows = rows.where("NOT settled")
+        saved = groups == 1 or rows.agg(F.count_distinct("sequence_id")).first()[0] < before
+        turn += 1
     packed = open_rows
     for part in done:
         packed = packed.unionByName(part)

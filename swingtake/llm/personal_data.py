@@ -1,8 +1,8 @@
 """Personal data in whole texts: fixed rules, and a span classifier learned from votes.
 
-Emails, IP addresses, card and phone numbers follow fixed rules.  Other tokens
-with digits may be credentials or account numbers; regex, gazetteer and context
-labelers vote on each of them.  Expectation-maximisation estimates from all
+Emails, IP addresses, card and phone numbers follow fixed rules.  Longer tokens
+with digits, and whatever stands behind a word like "password:", may be
+credentials or account numbers; regex, gazetteer and context labelers vote on each.  Expectation-maximisation estimates from all
 documents how reliable each labeler is, and the resulting labels train the
 classifier that decides which tokens are spans too.
 """
@@ -33,7 +33,8 @@ _DIGITS = re.compile(r"[0-9]+")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _REST = re.compile(r"[A-Za-z0-9+/_-]*")
 _TOKEN = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
-_MAX_TOKEN = 200            # longer tokens are data, not credentials
+_ASSIGNED = re.compile(r"""[:=][ \t]*["']?([^\s"']+)""")
+_LONG_TOKEN = 400           # from here on a token rather is data
 
 # Words that announce a credential or an account number.
 ANNOUNCING = ("password", "passwd", "pwd", "token", "secret", "key", "login", "pin", "account", "iban", "passport", "ssn")
@@ -77,14 +78,22 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def _is_announced(text: str, start: int) -> bool:
+    """Whether the token is assigned to a word such as "password"."""
+    name = text[max(0, start - 24):start].rstrip("\"' \t")
+    return name[-1:] in (":", "=") and re.split(r"[^a-z]+", name[:-1].rstrip("\"' \t").lower())[-1] in ANNOUNCING
+
+
 def labeler_votes(text: str, start: int, end: int) -> list[int]:
     """Votes on a token: 1 personal, -1 harmless, 0 no opinion."""
     token, before = text[start:end], text[max(0, start - 24):start].lower()
     words = re.findall(r"[a-z]+", before)
     letters = sum(c.isalpha() for c in token)
+    # What a text calls a password may be as short and plain as it likes.
+    least = 0 if _is_announced(text, start) else -1
     return [
-        1 if len(token) >= 16 else -1 if len(token) < 9 else 0,
-        1 if letters and letters < len(token) and len(set(token)) >= 9 else -1 if len(set(token)) < 5 else 0,
+        1 if 16 <= len(token) < _LONG_TOKEN else least if not 9 <= len(token) < _LONG_TOKEN else 0,
+        1 if letters and letters < len(token) and len(set(token)) >= 9 else least if len(set(token)) < 5 else 0,
         1 if any(w in ANNOUNCING for w in words[-2:]) else -1 if any(w in HARMLESS for w in words[-2:]) else 0,
         1 if before.rstrip("\"' ")[-1:] in ("=", ":") else 0,
         1 if token.startswith(CREDENTIAL_STARTS) else 0,
@@ -92,9 +101,22 @@ def labeler_votes(text: str, start: int, end: int) -> list[int]:
 
 
 def other_tokens(text: str, taken: list[Span]) -> list[tuple[str, int, int, int]]:
-    """Tokens with digits outside the base spans, each with a number for its kind and votes."""
+    """Candidate tokens outside the base spans, each with a number for its kind and votes."""
     found, done = [], 0
     taken = sorted((s, e) for _, s, e in taken)
+
+    def add(start: int, end: int) -> None:
+        kind = int(any(c.isalpha() for c in text[start:end]))
+        pattern = kind
+        for vote in labeler_votes(text, start, end):
+            pattern = pattern * 3 + vote + 1
+        found.append((OTHER_KINDS[kind], start, end, pattern))
+
+    for m in _ASSIGNED.finditer(text) if ":" in text or "=" in text else ():
+        start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:!?)"))
+        if start < end and _is_announced(text, start) and not any(s < end and start < e for s, e in taken):
+            add(start, end)
+            taken = sorted([*taken, (start, end)])
     for m in _DIGITS.finditer(text):
         if m.start() < done:
             continue
@@ -102,13 +124,8 @@ def other_tokens(text: str, taken: list[Span]) -> list[tuple[str, int, int, int]
         while start > done and text[start - 1] in _TOKEN:
             start -= 1
         done = end = _REST.match(text, m.start()).end()
-        if end - start < 8 or end - start > _MAX_TOKEN or any(s < end and start < e for s, e in taken):
-            continue
-        kind = int(any(c.isalpha() for c in text[start:end]))
-        pattern = kind
-        for vote in labeler_votes(text, start, end):
-            pattern = pattern * 3 + vote + 1
-        found.append((OTHER_KINDS[kind], start, end, pattern))
+        if end - start >= 8 and not any(s < end and start < e for s, e in taken):
+            add(start, end)
     return sorted(found)
 
 

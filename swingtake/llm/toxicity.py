@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from swingtake.llm.runtime import settle, ship_package
 
 FIT_ROWS = 20_000           # labelled documents that the models are fitted on, at most
-MAX_TERMS = 400             # lexicon voters, strongest first
 MIN_TOXIC = 4               # toxic documents a term must occur in
 MIN_PRECISION = 0.95        # share of toxic ones among the documents with a term
 _PREFIXES = (3, 4, 5, 6)    # a term is a whole word or the first letters of words
@@ -97,7 +96,7 @@ def mine_terms(sample: DataFrame) -> tuple[str, ...]:
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
               .where((F.col("toxic") >= MIN_TOXIC)
                      & (F.col("toxic") >= MIN_PRECISION * (F.col("toxic") + F.col("other"))))
-              .orderBy(F.desc("toxic"), "term").limit(8 * MAX_TERMS).collect())
+              .orderBy(F.desc("toxic"), "term").collect())
     seen = {r["term"]: r["toxic"] for r in counts}
     longer: Counter = Counter()
     for term, n in seen.items():
@@ -109,7 +108,7 @@ def mine_terms(sample: DataFrame) -> tuple[str, ...]:
         text = term.rstrip("*")
         if not any(text[:n] + "*" in kept for n in range(min(_PREFIXES), len(text) + 1)):
             kept[term] = None
-    return tuple(t for t in seen if t in kept)[:MAX_TERMS]
+    return tuple(t for t in seen if t in kept)
 
 
 def fit_label_model(fired: np.ndarray, known: np.ndarray, rounds: int = 25) -> np.ndarray:
