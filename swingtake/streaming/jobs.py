@@ -1,19 +1,15 @@
 """Structured Streaming versions of the landing jobs.
 
 Pitch records (or feed lines) arrive as Parquet files in a landing folder,
-oldest first.  The jobs are multi-hop:
-
-* ``pitch_landing_job`` processes each micro-batch with ``foreachBatch``:
-  the record with the smallest ``src_order`` per pitch key, minus the keys
-  emitted by earlier epochs, is appended to the first-record table.  That
-  table is the seen-key state, and each batch reads all its keys, so the cost
-  of a batch grows with the history.  The aggregates (per bucket, per batter and
-  bucket, per day) are rolled forward as previous snapshot plus the batch's
-  delta.  Every output is written per epoch and published by a marker, so a
-  replayed epoch after a stop neither loses nor double counts.  All work is
-  JVM-side DataFrame code; nothing runs per key in Python.
-* ``feed_line_stream`` types and validates feed lines one by one, writing
-  accepted rows and quarantined lines to two file sinks.
+oldest first.
+
+* ``pitch_landing_job`` keeps every pitch key seen so far in Spark's checkpointed
+  state, with its first record.  A batch updates only the keys it holds, so its
+  cost does not grow with the history.  What is new in a batch, and what it adds to
+  the sums per bucket, batter and day, is appended to tables of their own; the
+  sums over all batches are taken when the figures are read.
+* ``feed_line_stream`` types and validates feed lines one by one, into one table
+  whose accepted and rejected lines lie apart.
 
 Every query runs with ``trigger(availableNow=True)`` by default, processing
 what has landed and stopping; run it with a processing-time trigger to keep
@@ -27,19 +23,26 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from swingtake.functions import grid_cell, swing_flag
-from swingtake.operators.cleaning import bounds_filter, first_delivered
+from swingtake.operators.cleaning import within_bounds
 from swingtake.operators.decisions import (
     BUCKET_KEY,
     MIN_OBS,
+    decision_features,
     decision_regret_columns,
     pitch_expected_values,
 )
+from swingtake.operators.run_values import feed_has_run_values, with_run_value
+from swingtake.operators.small import freeze
 from swingtake.sources import feed
 from swingtake.sources.tables import PITCH_KEY
 
+# Keeps large state on the executors' disks instead of in their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType,
                    files_per_trigger: int = 4) -> DataFrame:
@@ -49,160 +52,126 @@ def landing_stream(spark: SparkSession, landing_dir: str, schema: StructType,
             .parquet(landing_dir))
 
 
-def _run(writer, available_now: bool = True) -> None:
-    query = (writer.trigger(availableNow=True) if available_now else writer).start()
+def _run(writers, available_now: bool = True) -> list[StreamingQuery]:
+    """Start the queries; those that only process what has landed are awaited."""
+    queries = [(w.trigger(availableNow=True) if available_now else w).start() for w in writers]
     if available_now:
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        for query in queries:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
+    return queries
 
 
-class EpochTables:
-    """Tables written once per micro-batch epoch, each epoch published by a marker.
+class BatchTables:
+    """Tables to which every micro-batch appends once.
 
-    Rows of epoch ``e`` go to ``<root>/<name>/epoch=e/attempt=a<id>``; a marker
-    under ``<root>/<name>/_commits`` follows once the write is complete.  A
-    replayed epoch writes a new attempt instead of overwriting, and readers
-    take one committed attempt per epoch, so every epoch counts exactly once.
+    ``foreachBatch`` may hand over a batch again after a stop.  Each attempt writes a
+    folder of its own and then a mark, and readers take one marked attempt per batch.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
+        self.spark, self.root = spark, root.rstrip("/")
 
-    def _commits(self, name: str, before: int | None = None) -> list:
-        try:
-            marks = (self.spark.read.schema("epoch long, attempt string")
-                     .option("recursiveFileLookup", "true")
-                     .json(f"{self.root}/{name}/_commits"))
-        except AnalysisException:
-            return []
-        if before is not None:
-            marks = marks.where(F.col("epoch") < before)
-        return marks.groupBy("epoch").agg(F.min("attempt").alias("attempt")).collect()
-
-    def rows(self, name: str, before: int | None = None, latest_only: bool = False
-             ) -> DataFrame | None:
-        """Committed rows of all epochs (or only the newest) before ``before``."""
-        chosen = self._commits(name, before)
-        if not chosen:
-            return None
-        if latest_only:
-            chosen = [max(chosen, key=lambda r: r["epoch"])]
-        paths = [f"{self.root}/{name}/epoch={r['epoch']}/attempt={r['attempt']}" for r in chosen]
-        return (self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths)
-                .drop("epoch", "attempt"))
-
-    def commit(self, name: str, epoch: int, df: DataFrame, partition_by=()) -> None:
+    def append(self, name: str, batch: int, df: DataFrame) -> None:
         attempt = "a" + uuid.uuid4().hex
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{name}/epoch={epoch}/attempt={attempt}")
-        (self.spark.createDataFrame([(epoch, attempt)], "epoch long, attempt string")
-             .coalesce(1).write.mode("errorifexists")
-             .json(f"{self.root}/{name}/_commits/{epoch}-{attempt}"))
-
-
-def new_first_records(batch: DataFrame, seen: DataFrame | None, key=PITCH_KEY,
-                      order: str = "src_order") -> DataFrame:
-    """Records of ``batch`` whose key was never emitted: the smallest ``order`` per key.
-
-    ``seen`` holds the records emitted by earlier epochs, partitioned by
-    ``game_date``; joining on the date as well lets Spark prune the seen
-    table to the dates present in the batch.
-    """
-    firsts = first_delivered(batch, key, order)
-    if seen is None:
-        return firsts
-    keys = list(key) + ["game_date"]
-    return firsts.join(seen.select(*keys), keys, "left_anti")
+        df.write.parquet(f"{self.root}/{name}/batch={batch}/attempt={attempt}")
+        (self.spark.createDataFrame([(batch, attempt)], "batch long, attempt string")
+             .coalesce(1).write.mode("append").json(f"{self.root}/{name}-marks"))
 
+    def rows(self, name: str, schema: str) -> DataFrame:
+        """The rows of all batches, with their ``batch``."""
+        whole = schema + ", batch long, attempt string"
+        try:
+            rows = self.spark.read.schema(whole).parquet(f"{self.root}/{name}")
+            marks = self.spark.read.schema("batch long, attempt string").json(f"{self.root}/{name}-marks")
+        except AnalysisException:       # no batch yet
+            return self.spark.createDataFrame([], schema + ", batch long")
+        chosen = marks.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        return rows.join(F.broadcast(chosen), ["batch", "attempt"]).drop("attempt")
 
-def _rolled(previous: DataFrame | None, delta: DataFrame, keys, sums=(), maxes=()) -> DataFrame:
-    """``previous`` snapshot plus ``delta``: sums added, maxima kept, per key."""
-    both = delta if previous is None else previous.select(*delta.columns).unionByName(delta)
-    aggs = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in maxes]
-    return both.groupBy(*keys).agg(*aggs).select(*delta.columns)
 
+# Pitches ------------------------------------------------------------------------------------
 
-def pitch_landing_job(spark: SparkSession, landing_dir: str, schema: StructType, root: str,
-                      checkpoint: str, files_per_trigger: int = 4,
-                      available_now: bool = True) -> EpochTables:
-    """Run the pitch landing stream: first records and the running aggregates.
+BUCKET_SUMS = ("g_x int, g_z int, pitch_type string, balls int, strikes int, n_rows long, "
+               "n_swing long, n_take long, sum_swing double, sum_take double")
+BATTER_COUNTS = "batter long, g_x int, g_z int, pitch_type string, balls int, strikes int, is_swing int, n long"
+DAILY_RECORDS = "game_date date, n_records long, last_loaded_at timestamp"
+DAILY_FIRSTS = "game_date date, n_pitches long, n_swings long"
+
+
+def first_records(stream: DataFrame) -> DataFrame:
+    """Each pitch key's first record, of all and of those within the valid bounds.
 
-    Per micro-batch it appends the first records of new pitch keys (all, and
-    among bounds-passing records) and rolls forward the per-bucket sums, the
-    per-batter bucket counts and the per-day counts.
+    ``new`` and ``new_bounded`` tell whether the batch at hand brought the key's
+    first one: its time is then the latest at which the key was seen.
     """
-    tables = EpochTables(spark, root)
-    stream = landing_stream(spark, landing_dir, schema, files_per_trigger)
-    columns = [f.name for f in schema.fields]
+    record, now = F.struct("src_order", *[c for c in stream.columns if c != "src_order"]), F.col("_now")
+    good = within_bounds()
+    return (stream.withColumn("_record", record).withColumn("_now", F.current_timestamp())
+            .groupBy(*PITCH_KEY)
+            .agg(F.min("_record").alias("first"), F.min(F.when(good, F.col("_record"))).alias("bounded"),
+                 F.min(now).alias("_first_at"), F.min(F.when(good, now)).alias("_bounded_at"), F.max(now).alias("_last_at"))
+            .select("first", "bounded", (F.col("_first_at") == F.col("_last_at")).alias("new"),
+                    F.coalesce(F.col("_bounded_at") == F.col("_last_at"), F.lit(False)).alias("new_bounded")))
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+
+def pitch_landing_job(spark: SparkSession, landing_dir: str, schema: StructType, root: str,
+                      checkpoint: str, files_per_trigger: int = 4, available_now: bool = True) -> BatchTables:
+    """Run the pitch landing streams: first records, and what each batch adds to the figures."""
+    tables = BatchTables(spark, root)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+
+    def add_firsts(updated: DataFrame, batch: int) -> None:
+        updated = updated.where("new OR new_bounded").persist()
         try:
-            firsts = new_first_records(batch, tables.rows("first", epoch)).persist()
-            bounded = new_first_records(bounds_filter(batch),
-                                        tables.rows("first_bounded", epoch)).persist()
-            tables.commit("first", epoch, firsts, partition_by=("game_date",))
-            tables.commit("first_bounded", epoch, bounded, partition_by=("game_date",))
-            rolls = [
-                ("buckets", bucket_sums(bounded), BUCKET_KEY,
-                 ("n_rows", "n_swing", "n_take", "sum_swing", "sum_take"), ()),
-                ("batter_buckets", batter_bucket_counts(bounded),
-                 ("batter", *BUCKET_KEY, "is_swing"), ("n",), ()),
-                ("daily_records", daily_records(batch), ("game_date",),
-                 ("n_records",), ("last_loaded_at",)),
-                ("daily_firsts", daily_first_records(firsts), ("game_date",),
-                 ("n_pitches", "n_swings"), ()),
-            ]
-            for name, delta, keys, sums, maxes in rolls:
-                previous = tables.rows(name, epoch, latest_only=True)
-                tables.commit(name, epoch, _rolled(previous, delta, keys, sums, maxes).coalesce(1))
-            firsts.unpersist()
-            bounded.unpersist()
+            firsts = updated.where("new").select("first.*")
+            bounded = updated.where("new_bounded").select("bounded.*")
+            tables.append("first", batch, firsts)
+            tables.append("first_bounded", batch, bounded)
+            tables.append("buckets", batch, bucket_sums(bounded))
+            tables.append("batter_buckets", batch, batter_bucket_counts(bounded))
+            tables.append("daily_firsts", batch, daily_first_records(firsts))
         finally:
-            batch.unpersist()
+            updated.unpersist()
 
-    _run(stream.select(*columns).writeStream.option("checkpointLocation", checkpoint)
-         .foreachBatch(process), available_now)
-    return tables
+    def add_days(updated: DataFrame, batch: int) -> None:
+        tables.append("daily_records", batch, updated)
 
+    days = daily_records(landing_stream(spark, landing_dir, schema, files_per_trigger))
+    firsts = first_records(landing_stream(spark, landing_dir, schema, files_per_trigger))
+    _run([rows.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/{name}").foreachBatch(add)
+          for name, rows, add in (("firsts", firsts, add_firsts), ("days", days, add_days))], available_now)
+    return tables
 
-def first_records_table(tables: EpochTables, columns, bounded: bool = False) -> DataFrame:
-    """Every first record emitted so far, columns in landed order."""
-    return tables.rows("first_bounded" if bounded else "first").select(*columns)
 
+def first_records_table(tables: BatchTables, schema: StructType, bounded: bool = False) -> DataFrame:
+    """Every first record so far, as it landed."""
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    return tables.rows("first_bounded" if bounded else "first", ddl).select(*schema.fieldNames())
 
-def latest_table(tables: EpochTables, name: str, schema: str) -> DataFrame:
-    """The newest committed snapshot of a rolled aggregate (empty when none)."""
-    df = tables.rows(name, latest_only=True)
-    return tables.spark.createDataFrame([], schema) if df is None else df
 
+def _kept(first_bounded: DataFrame) -> DataFrame:
+    return (first_bounded.where(F.col("pitch_type").isNotNull())
+            .withColumn("is_swing", swing_flag("description"))
+            .withColumn("g_x", grid_cell("plate_x"))
+            .withColumn("g_z", grid_cell("plate_z")))
 
-# Aggregates -------------------------------------------------------------------------------
 
 def bucket_sums(first_bounded: DataFrame) -> DataFrame:
     """Per bucket: kept rows and the count and sum of run values of each action."""
-    kept = (first_bounded.where(F.col("pitch_type").isNotNull())
-            .withColumn("is_swing", swing_flag("description"))
-            .withColumn("g_x", grid_cell("plate_x"))
-            .withColumn("g_z", grid_cell("plate_z")))
     swing_v = F.when(F.col("is_swing") == 1, F.col("delta_run_exp"))
     take_v = F.when(F.col("is_swing") == 0, F.col("delta_run_exp"))
-    return kept.groupBy(*BUCKET_KEY).agg(
+    return _kept(first_bounded).groupBy(*BUCKET_KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(swing_v).alias("n_swing"), F.count(take_v).alias("n_take"),
         F.sum(swing_v).alias("sum_swing"), F.sum(take_v).alias("sum_take"))
 
 
-BUCKET_SUMS_SCHEMA = ("g_x int, g_z int, pitch_type string, balls int, strikes int, n_rows long, "
-                      "n_swing long, n_take long, sum_swing double, sum_take double")
-
-
-def bucket_values(sums: DataFrame, min_obs: int = MIN_OBS) -> DataFrame:
-    """Bucket expected values from the running sums."""
+def bucket_values(tables: BatchTables, min_obs: int = MIN_OBS) -> DataFrame:
+    """Bucket expected values from what all batches added."""
+    sums = tables.rows("buckets", BUCKET_SUMS).groupBy(*BUCKET_KEY).agg(
+        *[F.sum(c).alias(c) for c in ("n_rows", "n_swing", "n_take", "sum_swing", "sum_take")])
     return sums.select(
         *BUCKET_KEY, "n_rows", "n_swing", "n_take",
         F.when(F.col("n_swing") >= min_obs, F.col("sum_swing") / F.col("n_swing")).alias("ev_swing"),
@@ -211,25 +180,23 @@ def bucket_values(sums: DataFrame, min_obs: int = MIN_OBS) -> DataFrame:
 
 def batter_bucket_counts(first_bounded: DataFrame) -> DataFrame:
     """Per batter, bucket and action: kept rows."""
-    kept = (first_bounded.where(F.col("pitch_type").isNotNull())
-            .withColumn("is_swing", swing_flag("description"))
-            .withColumn("g_x", grid_cell("plate_x"))
-            .withColumn("g_z", grid_cell("plate_z")))
-    return kept.groupBy("batter", *BUCKET_KEY, "is_swing").agg(F.count(F.lit(1)).alias("n"))
+    return _kept(first_bounded).groupBy("batter", *BUCKET_KEY, "is_swing").agg(F.count(F.lit(1)).alias("n"))
 
 
-BATTER_BUCKET_SCHEMA = ("batter long, g_x int, g_z int, pitch_type string, balls int, "
-                        "strikes int, is_swing int, n long")
-
-
-def batter_regret(counts: DataFrame, buckets: DataFrame) -> DataFrame:
+def batter_regret(tables: BatchTables, schema: StructType, run_expectancy: DataFrame, min_obs: int = MIN_OBS) -> DataFrame:
     """Per batter: rows, costed rows, total regret and mean per 100 pitches.
 
-    A row's regret depends only on its bucket and action, so the totals are
-    the per-(bucket, action) regret times the batter's row counts.
+    A row's regret depends only on its bucket and action, so the totals are the
+    regret of each times the batter's rows.  A feed that never had a run value is
+    valued by base-out states instead, from the first records.
     """
-    evs = pitch_expected_values(counts, buckets)
-    regret = decision_regret_columns(evs)
+    firsts = first_records_table(tables, schema, bounded=True)
+    if feed_has_run_values(firsts):
+        counts = tables.rows("batter_buckets", BATTER_COUNTS).groupBy("batter", *BUCKET_KEY, "is_swing").agg(F.sum("n").alias("n"))
+        regret = decision_regret_columns(pitch_expected_values(counts, freeze(bucket_values(tables, min_obs))))
+    else:
+        valued, _ = with_run_value(firsts.where(F.col("pitch_type").isNotNull()), first_records_table(tables, schema), run_expectancy)
+        regret = decision_features(valued, min_obs).withColumn("n", F.lit(1).cast("long"))
     costed = F.col("decision_delta").isNotNull()
     per = regret.groupBy("batter").agg(
         F.sum("n").alias("n_pitches"),
@@ -247,9 +214,6 @@ def daily_records(stream: DataFrame) -> DataFrame:
                                            F.max("loaded_at").alias("last_loaded_at"))
 
 
-DAILY_RECORDS_SCHEMA = "game_date date, n_records long, last_loaded_at timestamp"
-
-
 def daily_first_records(firsts: DataFrame) -> DataFrame:
     """Per game date: distinct pitch keys and those whose first record is a swing."""
     return firsts.groupBy("game_date").agg(
@@ -257,12 +221,13 @@ def daily_first_records(firsts: DataFrame) -> DataFrame:
         F.sum(swing_flag("description")).cast("long").alias("n_swings"))
 
 
-DAILY_FIRSTS_SCHEMA = "game_date date, n_pitches long, n_swings long"
-
-
-def daily_decisions(records: DataFrame, firsts: DataFrame) -> DataFrame:
-    """One row per game date from the two daily snapshots."""
-    return (records.join(firsts, "game_date", "left")
+def daily_decisions(tables: BatchTables) -> DataFrame:
+    """One row per game date: its latest record counts, and the pitches that all batches added."""
+    latest = tables.rows("daily_records", DAILY_RECORDS).groupBy("game_date").agg(
+        F.max_by("n_records", "batch").alias("n_records"), F.max_by("last_loaded_at", "batch").alias("last_loaded_at"))
+    firsts = tables.rows("daily_firsts", DAILY_FIRSTS).groupBy(F.col("game_date").alias("_date")).agg(
+        F.sum("n_pitches").alias("n_pitches"), F.sum("n_swings").alias("n_swings"))
+    return (latest.join(firsts, F.col("game_date").eqNullSafe(F.col("_date")), "left")
             .select("game_date", "n_records", F.coalesce("n_pitches", F.lit(0)).alias("n_pitches"),
                     F.coalesce("n_swings", F.lit(0)).alias("n_swings"), "last_loaded_at"))
 
@@ -270,19 +235,20 @@ def daily_decisions(records: DataFrame, firsts: DataFrame) -> DataFrame:
 # Feed lines -------------------------------------------------------------------------------
 
 def feed_line_stream(spark: SparkSession, landing_dir: str, schema: StructType, out_dir: str,
-                     checkpoint: str, files_per_trigger: int = 4,
-                     available_now: bool = True) -> None:
-    """Type and validate landed feed lines; accepted rows and quarantine to two sinks.
+                     checkpoint: str, files_per_trigger: int = 4, available_now: bool = True) -> None:
+    """Type and validate landed feed lines; accepted and rejected ones lie apart in one table.
 
-    Each line is judged on its own (no state), so the two file sinks give
-    exactly-once output through their own commit logs.
+    Each line is judged once and on its own, and the file sink's log gives every
+    line exactly once.
     """
-    lines = landing_stream(spark, landing_dir, schema, files_per_trigger)
-    accepted = feed.feed_accepted(lines)
-    rejected = feed.feed_quarantine(lines)
-    _run(accepted.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{checkpoint}/accepted")
-         .option("path", f"{out_dir}/accepted"), available_now)
-    _run(rejected.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{checkpoint}/quarantine")
-         .option("path", f"{out_dir}/quarantine"), available_now)
+    lines = feed.judged_lines(landing_stream(spark, landing_dir, schema, files_per_trigger))
+    _run([lines.withColumn("accepted", F.col("reason").isNull())
+          .writeStream.format("parquet").outputMode("append").partitionBy("accepted")
+          .option("checkpointLocation", checkpoint).option("path", out_dir)], available_now)
+
+
+def streamed_lines(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted lines and the quarantine of ``feed_line_stream``."""
+    lines = spark.read.parquet(out_dir)
+    return (lines.where("accepted = 'true'").select(*feed.LINE_COLUMNS, *feed.CELL_NAMES),
+            lines.where("accepted = 'false'").select(*feed.LINE_COLUMNS, "reason", "bad_column", "raw_value"))

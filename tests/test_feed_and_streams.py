@@ -6,15 +6,18 @@ import datetime as dt
 import os
 import tempfile
 import time
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
 from swingtake.operators.cleaning import bounds_filter, first_delivered
+from swingtake.operators.decisions import bucket_expected_values, decision_features, kept_rows
+from swingtake.operators.run_values import with_run_value
 from swingtake.plans.stages import StageStore, input_token
 from swingtake.sources import feed
 from swingtake.sources.csv_tables import PITCH_TYPES, read_pitch_csv, write_pitch_csv
 from swingtake.sources.landed import LandedPitches, added_to
-from swingtake.sources.tables import PITCH_COLUMNS
 from swingtake.streaming import jobs as sj
 from tests.rows import pitch_rows
 
@@ -172,40 +175,70 @@ def _land(spark, df, folder, index):
             os.utime(f"{folder}/{index:04d}/{name}", (stamp, stamp))
 
 
-def test_landing_stream_matches_batch_and_survives_restart(spark):
+def _same_rows(got, expected):
+    return got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("valued", [True, False])
+def test_landing_stream_matches_batch_and_survives_restart(spark, valued):
+    """All final tables equal the batch figures, for a feed with run values and for one without."""
     work = tempfile.mkdtemp(prefix="swingtake-stream-", dir="/tmp")
     rows = []
     for i in range(40):
-        rows.append(dict(src_order=i + 1, at_bat_number=1 + i // 4, pitch_number=1 + i % 4,
+        rows.append(dict(src_order=i + 1, at_bat_number=1 + i // 4, pitch_number=1 + i % 4, outs_when_up=i // 4 % 3,
                          description="foul" if i % 3 else "ball", plate_x=0.1 * (i % 5),
                          batter=10 + i % 3, delta_run_exp=0.01 * (i % 7) - 0.03))
-    # Re-deliveries: a copy, a correction and an out-of-bounds first record.
+    # Re-deliveries: a copy, corrections (one of the date) and an out-of-bounds first record.
     rows.append(dict(src_order=41, at_bat_number=1, pitch_number=1, description="ball"))
     rows.append(dict(src_order=42, at_bat_number=2, pitch_number=2, plate_x=0.4,
                      description="swinging_strike"))
     rows.append(dict(src_order=43, at_bat_number=11, pitch_number=1, release_speed=0.0))
     rows.append(dict(src_order=44, at_bat_number=11, pitch_number=1))
-    table = pitch_rows(spark, rows)
+    rows.append(dict(src_order=45, at_bat_number=3, pitch_number=1, game_date=dt.date(2023, 5, 3)))
+    table = pitch_rows(spark, rows if valued else [r | {"delta_run_exp": None} for r in rows])
+    states = spark.createDataFrame([(f"{b:03b}", o, 0.1 * b + 0.5 - 0.2 * o) for b in range(8) for o in range(3)],
+                                   "base_state string, outs int, run_exp double")
     landing = f"{work}/landing"
     _land(spark, table.where("src_order <= 20"), landing, 0)
     _land(spark, table.where("src_order > 20 AND src_order <= 42"), landing, 1)
     schema = table.schema
-    tables = sj.pitch_landing_job(spark, f"{landing}/*", schema, f"{work}/t", f"{work}/c",
-                                  files_per_trigger=1)
+    run = partial(sj.pitch_landing_job, spark, f"{landing}/*", schema, f"{work}/t", f"{work}/c", files_per_trigger=1)
+    assert sj.first_records_table(run(), schema).count() == 40
     # A file lands after a stop; the restarted stream picks up only the new file.
     _land(spark, table.where("src_order > 42"), landing, 2)
-    tables = sj.pitch_landing_job(spark, f"{landing}/*", schema, f"{work}/t", f"{work}/c",
-                                  files_per_trigger=1)
-    firsts = sj.first_records_table(tables, PITCH_COLUMNS)
-    expected = first_delivered(table)
-    assert firsts.count() == expected.count() == 41
-    assert firsts.exceptAll(expected.select(*PITCH_COLUMNS)).count() == 0
-    bounded = sj.first_records_table(tables, PITCH_COLUMNS, bounded=True)
-    assert bounded.exceptAll(first_delivered(bounds_filter(table))).count() == 0
-    daily = sj.latest_table(tables, "daily_records", sj.DAILY_RECORDS_SCHEMA).first()
-    assert daily["n_records"] == 44
-    sums = sj.latest_table(tables, "buckets", sj.BUCKET_SUMS_SCHEMA)
-    assert sums.agg(F.sum("n_rows")).first()[0] == bounded.count()
+    tables = run()
+    assert _same_rows(sj.first_records_table(tables, schema), first_delivered(table))
+    bounded = first_delivered(bounds_filter(table))
+    assert _same_rows(sj.first_records_table(tables, schema, bounded=True), bounded)
+
+    daily = [tuple(r)[1:4] for r in sj.daily_decisions(tables).orderBy("game_date").collect()]
+    swings = first_delivered(table).where("description = 'foul'").count()
+    assert daily == [(44, 41, swings), (1, 0, 0)]
+
+    kept = kept_rows(with_run_value(bounded, table, states)[0])
+    if valued:
+        expected = {tuple(r[:8]): r[8:] for r in bucket_expected_values(kept, 2).collect()}
+        for r in sj.bucket_values(tables, 2).collect():
+            assert r[8:] == pytest.approx(expected.pop(tuple(r[:8])))
+        assert not expected
+    features = decision_features(kept, 2)
+    batters = {r[0]: r[1:] for r in features.groupBy("batter").agg(
+        F.count("*"), F.count("decision_delta"), F.sum("decision_delta"), 100 * F.avg("decision_delta")).collect()}
+    found = {r[0]: r[1:] for r in sj.batter_regret(tables, schema, states, 2).collect()}
+    assert found.keys() == batters.keys() and any(b[1] for b in batters.values())
+    assert all(found[b] == pytest.approx(batters[b]) for b in batters)
+
+
+def test_feed_line_stream_judges_each_line_once(spark):
+    """Made-up lines in two files, the second of which lands after a stop."""
+    work = tempfile.mkdtemp(prefix="swingtake-stream-", dir="/tmp")
+    lines = _lines(spark, [GOOD, _with(balls="4"), GOOD, [""] * 24, GOOD])
+    for i, part in enumerate(("landed_seq < 2", "landed_seq >= 2")):
+        _land(spark, lines.where(part), f"{work}/landing", i)
+        sj.feed_line_stream(spark, f"{work}/landing/*", lines.schema, f"{work}/out", f"{work}/c")
+    accepted, rejected = sj.streamed_lines(spark, f"{work}/out")
+    assert sorted(map(repr, accepted.collect())) == sorted(map(repr, feed.feed_accepted(lines).collect()))
+    assert sorted(map(repr, rejected.collect())) == sorted(map(repr, feed.feed_quarantine(lines).collect()))
 
 
 def test_refresh_resumes_after_a_stop(spark, small_dir):
