@@ -16,7 +16,7 @@ from swingtake.operators.small import bounded_broadcast
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out the documents that the toxicity classifier rejects."""
+    """Leave out the documents that the toxicity classifier rejects; null and empty texts stay."""
     model = jobs.fitted_toxicity(spark, sf_dir)
     return docs.where(toxicity.toxicity(docs, "text", model) < 0.5)
 
@@ -24,8 +24,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of similar ones.
 
-    Rows that repeat an id and its text count as copies too; the same id with
-    another text, and rows without an id, stay.
+    Rows that repeat an id and its text count as copies too.  Rows that share an id
+    with different texts stay or go together.  Null and empty texts, and rows without
+    an id, stay.
     """
     groups = settle(shingle_join.similar_documents(docs), "similar-documents")
     dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
@@ -38,13 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind; ``n_chars`` follows the new text."""
+    """Replace personal data by its kind; ``n_chars`` follows the new text, and a null text stays null."""
     text = personal_data.masked_text(docs)
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the texts into token pieces and place them in training sequences."""
+    """Cut the texts into token pieces and place them in training sequences; an empty text has its end token."""
     return packing.pack_pieces(packing.token_pieces(docs, jobs.tokenizer_path()))
 
 
