@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from swingtake.functions import grid_cell
 from swingtake.operators import decisions as dec
+from swingtake.operators.bucket_schemes import scheme_backtest
 from swingtake.operators.cleaning import within_bounds
 from swingtake.operators.reports import MIN_PITCHES
 from swingtake.operators.reports import qualified_batters as qualified_op
@@ -124,6 +125,38 @@ FROM buckets GROUP BY pitch_type, balls, strikes
 """
 
 
+def bucket_scheme_backtest(spark: SparkSession, data_dir: str, min_obs: int = dec.MIN_OBS) -> DataFrame:
+    """Whether pooling pitches outside the strike zone predicts unseen seasons better than the grid."""
+    kept = _kept(DecisionChain(spark, data_dir, min_obs)).withColumn("season", F.year("game_date"))
+    return scheme_backtest(kept, min_obs)
+
+
+BUCKET_SCHEME_BACKTEST_SQL = "WITH " + KEPT_CTE + """,
+sides AS (SELECT *, greatest(abs(plate_x) - 0.83, 0) AS dx, greatest(1.5 - plate_z, plate_z - 3.5, 0) AS dz FROM kept),
+dated AS (SELECT *, CAST(year(game_date) AS INTEGER) AS season, sqrt(dx * dx + dz * dz) AS d FROM sides),
+placed AS (
+  SELECT *, 'grid' AS scheme, g_x || '/' || g_z AS place FROM dated
+  UNION ALL SELECT *, 'single', CASE WHEN d > 0 THEN 'outside' ELSE g_x || '/' || g_z END FROM dated
+  UNION ALL SELECT *, 'bands', CASE WHEN d > 0 THEN 'band ' || CAST(floor(d / 0.3) AS INTEGER) ELSE g_x || '/' || g_z END FROM dated),
+learned AS (
+  SELECT scheme, t.season, place, pitch_type, balls, strikes, count(*) AS weight,
+    CASE WHEN count(delta_re) FILTER (is_swing = 1) >= 30 THEN avg(delta_re) FILTER (is_swing = 1) END AS swing,
+    CASE WHEN count(delta_re) FILTER (is_swing = 0) >= 30 THEN avg(delta_re) FILTER (is_swing = 0) END AS take
+  FROM placed p JOIN (SELECT DISTINCT season FROM dated) t ON p.season <> t.season
+  WHERE pitch_type IS NOT NULL AND balls IS NOT NULL AND strikes IS NOT NULL GROUP BY ALL),
+league AS (
+  SELECT scheme, season, sum(weight * swing) / sum(weight) FILTER (swing IS NOT NULL) AS any_swing,
+    sum(weight * take) / sum(weight) FILTER (take IS NOT NULL) AS any_take FROM learned GROUP BY ALL),
+scored AS (
+  SELECT scheme, season, delta_re, CASE WHEN is_swing = 1 THEN swing ELSE take END AS own,
+    coalesce(own, CASE WHEN is_swing = 1 THEN any_swing ELSE any_take END) AS predicted
+  FROM placed LEFT JOIN learned USING (scheme, season, place, pitch_type, balls, strikes) LEFT JOIN league USING (scheme, season))
+SELECT scheme, season, count(delta_re) AS n_rows, count(delta_re) FILTER (predicted IS NOT NULL) AS n_predicted,
+  count(delta_re) FILTER (own IS NOT NULL) AS n_own, avg((delta_re - predicted) * (delta_re - predicted)) AS mse
+FROM scored GROUP BY scheme, season
+"""
+
+
 def qualified_batters(spark: SparkSession, data_dir: str, min_pitches: int = MIN_PITCHES) -> DataFrame:
     """Batters with at least ``min_pitches`` feature rows."""
     return qualified_op(DecisionChain(spark, data_dir).features(), min_pitches)
