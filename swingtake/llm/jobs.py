@@ -129,10 +129,18 @@ URL_RULES = (
 )
 
 
+# Words of gambling, adult, pill and advertising sites; a page whose URL has one is labelled unwanted.
+UNWANTED_URL_WORDS = (
+    "adult", "ads", "adserver", "bet", "bets", "betting", "casino", "cialis", "escort", "gambling", "jackpot", "pills",
+    "poker", "porn", "sex", "slots", "spam", "viagra", "xxx")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the URL of every page."""
+    """Judge the URL of every page; templates learn from the words in URLs."""
     pages = _read(spark, data_dir, "pages").select("page_id", "url")
-    return url_templates.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    words = "|".join(UNWANTED_URL_WORDS)
+    unwanted = F.rlike("url", F.lit(f"(?i)(?<![a-z0-9])({words})(?![a-z0-9])"))
+    return url_templates.judge_urls(pages, URL_RULES, unwanted=unwanted).select("page_id", "host", "path", "rule", "verdict")
 
 
 # Phrases whose every place counts, with the label each stands for.

@@ -3,8 +3,9 @@
 Rules judge the pages they fit.  The others are judged by where they lie on
 their host: paths are generalised into a tree of templates, branches whose
 labelled pages behave alike are merged, and a template is rejected when most of
-its pages were blocked by rules.  Segments that a rule names are never generalised
-with their siblings: a rule on one section says nothing about the others.
+its labelled pages are unwanted.  Without labels, the pages that rules block are
+the unwanted ones.  Segments that a rule names are never generalised with their
+siblings: a rule on one section says nothing about the others.
 """
 
 from __future__ import annotations
@@ -22,12 +23,12 @@ from pyspark.sql import functions as F
 from swingtake.llm.runtime import settle, ship_package
 from swingtake.operators.small import bounded_broadcast
 
-DEPTH = 4                   # levels of a template; what lies deeper is one last segment
-MAX_CHILDREN = 20           # a node with more different children has a variable segment
+UNSEEN_AT = 0.5             # chance of an unseen segment from which a node's segments are variable
 SMOOTHING = 2.0             # pages that count as allowed in every template
-REJECT_AT = 0.5             # smoothed share of blocked pages
-CONFIDENCE = 0.05           # of the test that tells branches apart
-VARIABLE, DEEPER = "*", "**"
+REJECT_AT = 0.5             # smoothed share of unwanted pages
+CONFIDENCE = 0.05           # of the bounds on both kinds of shares
+SPREAD = math.sqrt(0.5 * math.log(2 / CONFIDENCE))      # Hoeffding bound on a share, times sqrt(pages)
+VARIABLE = "*"
 
 
 @dataclass(frozen=True)
@@ -66,50 +67,54 @@ def rule_of(rules: Sequence[Rule]) -> Column:
 
 
 def _template() -> Column:
-    """The first segments of ``path``, with numbers and long hexadecimal names generalised."""
+    """The segments of ``path``, with numbers and long hexadecimal names generalised."""
     shape = F.transform(F.split("path", "/"), lambda s: F.regexp_replace(F.regexp_replace(
         s, r"[0-9a-fA-F]*[0-9][0-9a-fA-F]{7,}", "{id}"), r"[0-9]+", "{n}"))
-    inner = F.slice(shape, 2, DEPTH)
-    return F.when(F.size(shape) > DEPTH + 1, F.concat(inner, F.array(F.lit(DEEPER)))).otherwise(inner)
+    return F.slice(shape, 2, F.greatest(F.size(shape), F.lit(1)))
 
 
 def _generalise(paths: DataFrame) -> DataFrame:
-    """Replace segments in ``template`` where a node of the tree has too many children.
+    """Replace segments in ``template`` below nodes of the tree whose segments are variable.
 
+    The share of a node's ``rows`` whose segment occurs once estimates the chance that the
+    next page brings an unseen one (Good-Turing); it must exceed ``UNSEEN_AT`` beyond chance.
     The first ``named`` segments of a path, those that a rule names, stay.
     """
-    for level in range(DEPTH):
-        parent = F.slice("template", 1, level)
+    levels = paths.agg(F.coalesce(F.max(F.size("template")), F.lit(0))).first()[0]
+    for level in range(levels):
         child = F.get("template", F.lit(level))
-        wide = bounded_broadcast(settle(
-            paths.where(child.isNotNull()).select("host", parent.alias("parent"), child.alias("child")).distinct()
-            .groupBy("host", "parent").count().where(F.col("count") > MAX_CHILDREN)
-            .select("host", "parent", F.lit(True).alias("wide")), "wide-nodes"))
-        paths = (paths.withColumn("parent", parent).join(wide, ["host", "parent"], "left")
-                 .withColumn("template", F.when(F.col("wide") & child.isNotNull() & (F.col("named") <= level), F.concat(
-                     "parent", F.array(F.lit(VARIABLE)), F.slice("template", level + 2, DEPTH + 1)))
-                     .otherwise(F.col("template")))
-                 .drop("parent", "wide"))
-    return settle(paths, "url-templates")
+        paths = paths.withColumn("parent", F.slice("template", 1, level))
+        once = F.count_if(F.col("n") == 1) / F.sum("n")
+        variable = (paths.where(child.isNotNull()).groupBy("host", "parent", child.alias("child")).agg(F.sum("rows").alias("n"))
+                    .groupBy("host", "parent").agg((once - SPREAD / F.sqrt(F.sum("n")) > UNSEEN_AT).alias("variable"))
+                    .where("variable"))
+        general = F.concat("parent", F.array(F.lit(VARIABLE)), F.slice("template", level + 2, levels))
+        paths = settle(paths.join(variable, ["host", "parent"], "left").withColumn("template", F.when(
+            F.col("variable") & child.isNotNull() & (F.col("named") <= level), general).otherwise(F.col("template")))
+            .drop("parent", "variable"), "url-templates")
+    return paths
 
 
 def _alike(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether the shares of blocked pages in (labelled, blocked, ...) may be equal (Hoeffding)."""
+    """Whether the shares of unwanted pages in (labelled, unwanted, ...) may be equal (Hoeffding).
+
+    Shares that lie half or more apart never count as equal, however few the pages.
+    """
     if not a[0] or not b[0]:
         return False
-    reach = math.sqrt(0.5 * math.log(2 / CONFIDENCE)) * (1 / math.sqrt(a[0]) + 1 / math.sqrt(b[0]))
-    return abs(a[1] / a[0] - b[1] / b[0]) < reach
+    return abs(a[1] / a[0] - b[1] / b[0]) < min(0.5, SPREAD * (1 / math.sqrt(a[0]) + 1 / math.sqrt(b[0])))
 
 
 def reject_templates(rows: pd.DataFrame) -> pd.DataFrame:
     """Rejected templates of one host, from ``template``, ``pages``, ``labelled`` and ``blocked``.
 
+    ``pages`` are those that the share of blocked ones refers to.
     From the root down, siblings merge when they lead to the same kinds of pages
     and their labelled pages do not differ beyond chance.
     """
     branches = [list(t) for t in rows["template"]]
     counts = rows[["labelled", "blocked", "pages"]].to_numpy(dtype=float)
-    for level in range(DEPTH + 1):
+    for level in range(max(map(len, branches), default=0)):
         nodes: dict[tuple, dict[str, list[int]]] = {}
         for i, t in enumerate(branches):
             if len(t) > level:
@@ -134,35 +139,40 @@ def reject_templates(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.loc[bad, ["host", "template"]]
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", unwanted: Column | None = None) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to every page.
 
     ``rule`` is the longest rule that fits, else null.  Without one the verdict
-    is to block where the page's template is rejected, and to allow elsewhere:
-    a template without blocked pages of its own is never rejected.  A null URL has
-    an empty host and path.  Columns with those four names are replaced.
+    is to block where the page's template is rejected, and to allow elsewhere.
+    Templates learn from ``unwanted``, a boolean over the columns of ``pages`` that is null
+    for pages without a label; when it is not given, pages that a rule blocks are unwanted
+    and all others count as wanted.  A template without unwanted pages is never rejected.
+    A null URL has an empty host and path.  Columns with the four names are replaced.
     """
     ship_package(pages.sparkSession)
     verdicts = F.create_map(*[F.lit(x) for r in rules for x in (r.text, r.verdict)]) if rules else None
-    ruled = with_host_and_path(pages.drop("rule", "verdict"), url).withColumn("rule", rule_of(rules))
+    label = F.lit(None).cast("boolean") if unwanted is None else unwanted
+    ruled = with_host_and_path(pages.withColumn("_unwanted", label).drop("rule", "verdict"), url).withColumn("rule", rule_of(rules))
     ruled = ruled.withColumn("_ruled", verdicts[F.col("rule")] if rules else F.lit(None).cast("string"))
     depths = F.create_map(*[F.lit(x) for r in rules for x in (r.text, r.depth)])[F.col("rule")] if rules else F.lit(0)
-    paths = settle(ruled.select("host", _template().alias("own"), "_ruled", F.coalesce(depths, F.lit(0)).alias("named"))
+    if unwanted is None:
+        ruled = ruled.withColumn("_unwanted", F.col("_ruled") == "block")
+    judged = F.count(F.lit(1)) if unwanted is None else F.count("_unwanted")
+    paths = settle(ruled.select("host", _template().alias("own"), "_unwanted", F.coalesce(depths, F.lit(0)).alias("named"))
                    .groupBy("host", "own")
-                   .agg(F.count(F.lit(1)).alias("pages"), F.count("_ruled").alias("labelled"),
-                        F.count_if(F.col("_ruled") == "block").alias("blocked"), F.max("named").alias("named")),
+                   .agg(F.count(F.lit(1)).alias("rows"), judged.alias("pages"), F.count("_unwanted").alias("labelled"),
+                        F.count_if("_unwanted").alias("blocked"), F.max("named").alias("named")),
                    "url-paths")
-    placed = _generalise(paths.withColumn("template", F.col("own")))
+    # Only hosts with unwanted pages can have rejected templates.
+    suspect = paths.where("blocked > 0").select("host").distinct()
+    placed = _generalise(paths.join(suspect, "host", "left_semi").withColumn("template", F.col("own")))
     totals = placed.groupBy("host", "template").agg(
         *[F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")])
-    # Only hosts with blocked pages can have rejected templates.
-    suspect = totals.groupBy("host").agg(F.sum("blocked").alias("n")).where("n > 0").select("host")
 
     def reject(rows: pd.DataFrame) -> pd.DataFrame:
         return reject_templates(rows)
 
-    rejected = (totals.join(suspect, "host").groupBy("host")
-                .applyInPandas(reject, "host string, template array<string>"))
+    rejected = totals.groupBy("host").applyInPandas(reject, "host string, template array<string>")
     places = bounded_broadcast(settle(placed.join(rejected, ["host", "template"])
                                       .select("host", F.col("own").alias("_own"), F.lit("block").alias("_learned")),
                                       "rejected-paths"))
