@@ -25,6 +25,10 @@ PITCH_BOUNDS = {
 }
 
 
+# Different values of a column up to which a group's counts are kept in one task (a few MB).
+MEDIAN_MAX_DISTINCT = 100_000
+
+
 def within_bounds(bounds: Mapping[str, tuple[float, float]] = PITCH_BOUNDS) -> Column:
     """True where every bounded column lies in range; null or NaN fails."""
     cond = F.lit(True)
@@ -55,20 +59,66 @@ def _fill_from_lookup(df: DataFrame, lookup: DataFrame, group: str,
     return joined.select(*[filled.get(c, df[c]) for c in df.columns])
 
 
+def _reaching_middle(counts: DataFrame, keys: Iterable[str], value: str, below: Column) -> DataFrame:
+    """Rows of ``counts`` that hold a middle value of their ``keys``, in order of ``value``.
+
+    Each row stands for ``n`` values; ``below`` of the key's values come before all its
+    rows and ``total`` is the number of all its values.  Adds ``before``, the number of
+    values before the row.  The running sum sorts a key's rows and can spill them.
+    """
+    order = Window.partitionBy(*keys).orderBy(value)
+    return (counts.withColumn("before", below + F.sum("n").over(order) - F.col("n"))
+            .where((F.col("before") <= F.floor(F.col("total") / 2))
+                   & (F.col("before") + F.col("n") > F.floor((F.col("total") - 1) / 2))))
+
+
+def _counted_medians(df: DataFrame, group: str, columns: list[str]) -> DataFrame:
+    """Medians in two counting passes.
+
+    The first counts the values per tenth of a unit, the second the different values of
+    only those tenths that hold a middle value.  No task keeps a group's values in memory.
+    """
+    values = (df.where(F.col(group).isNotNull())
+              .select(F.col(group).alias("_grp"), F.posexplode(F.array(*[nan_to_null(c).cast("double") for c in columns]))
+                      .alias("column", "value"))
+              .where(F.col("value").isNotNull()).withColumn("tenth", F.bround("value", 1)))
+    keys = ["_grp", "column"]
+    tenths = (values.groupBy(*keys, "tenth").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("total", F.sum("n").over(Window.partitionBy(*keys))))
+    middle = small_lookup(_reaching_middle(tenths, keys, "tenth", F.lit(0)).select(
+        *keys, "tenth", "total", F.min("before").over(Window.partitionBy(*keys)).alias("below")))
+    counts = (values.join(middle, [*keys, "tenth"]).groupBy(*keys, "value", "total", "below")
+              .agg(F.count(F.lit(1)).alias("n")))
+    # One row holds both middle values, or two rows hold one each.
+    medians = _reaching_middle(counts, keys, "value", F.col("below"))
+    return medians.groupBy("_grp").agg(*[
+        F.avg(F.when(F.col("column") == i, F.col("value"))).alias(f"_fill_{c}") for i, c in enumerate(columns)])
+
+
+def group_medians(df: DataFrame, group: str, columns: Iterable[str],
+                  max_distinct: int = MEDIAN_MAX_DISTINCT) -> DataFrame:
+    """The exact median of each column per ``group`` value: ``_grp`` and ``_fill_<column>``.
+
+    ``median`` is fastest but keeps a count for every different value of a group in one
+    task.  Rounded measurements have a few thousand; where a column has more than about
+    ``max_distinct``, the values are counted in two passes instead, with the same result.
+    Null and NaN do not count, and null groups have no row.
+    """
+    columns = list(columns)
+    per_group = df.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("_grp"))
+    if max(df.agg(*[F.approx_count_distinct(nan_to_null(c)) for c in columns]).first()) > max_distinct:
+        return _counted_medians(df, group, columns)
+    return per_group.agg(*[F.median(nan_to_null(c)).alias(f"_fill_{c}") for c in columns])
+
+
 def group_median_impute(df: DataFrame, group: str = "pitch_type",
                         columns: Iterable[str] = MEASUREMENTS) -> DataFrame:
     """Fill null or NaN with the exact median of the column within ``group``.
 
-    ``median`` keeps a value -> count map per group, so its memory grows with
-    the number of distinct values (a few thousand at the feed's resolution),
-    not with rows; partial aggregation happens before the shuffle.  A group
-    with no values stays null, and rows with a null group get nulls.
+    A group with no values stays null, and rows with a null group get nulls.
     """
     columns = list(columns)
-    medians = (df.where(F.col(group).isNotNull())
-                 .groupBy(F.col(group).alias("_grp"))
-                 .agg(*[F.median(nan_to_null(c)).alias(f"_fill_{c}") for c in columns]))
-    return _fill_from_lookup(df, small_lookup(medians), group, columns)
+    return _fill_from_lookup(df, small_lookup(group_medians(df, group, columns)), group, columns)
 
 
 # Approximate medians use exact values below this many values per group.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import statistics
 import tempfile
 
 import pytest
@@ -192,3 +194,20 @@ def test_redelivered_pitches_by_hand(spark):
     got = {r["pitch_number"]: (r["n_records"], r["n_versions"], r["first_src_order"], r["corrected"])
            for r in pitch_jobs.redelivered_pitches(spark, folder).collect()}
     assert got == {1: (2, 1, 1, False), 2: (2, 2, 3, True), None: (2, 2, 6, True)}
+
+
+@pytest.mark.parametrize("max_distinct", [0, 10_000])
+def test_group_medians_of_unrounded_values(spark, max_distinct):
+    rng = random.Random(5)
+    rows = [(g, rng.choice([rng.gauss(0, 3), rng.randint(-2, 2) / 10, 0.25, None, float("nan")]), rng.random() / 50)
+            for g, n in (("a", 500), ("b", 501), ("c", 2), ("d", 1), (None, 9)) for _ in range(n)] + [("e", None, 1.0), ("e", None, 4.0)]
+    made = spark.createDataFrame(rows, "g string, x double, y double")
+    got = cleaning.group_medians(made, "g", ["x", "y"], max_distinct).collect()
+    assert len(got) == 5
+
+    def median(group, at):
+        values = [r[at] for r in rows if r[0] == group and r[at] is not None and r[at] == r[at]]
+        return pytest.approx(statistics.median(values)) if values else None
+
+    for r in got:
+        assert (r["_fill_x"], r["_fill_y"]) == (median(r["_grp"], 1), median(r["_grp"], 2))
