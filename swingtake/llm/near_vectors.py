@@ -3,8 +3,9 @@
 Rotations are learned so that the signs of the rotated components are close to
 the components themselves; the signs are the code of a vector.  The code bits are
 dealt to many tables, and vectors that agree on all bits of one table meet in a
-bucket.  There they are compared by their original components.  Each pair is
-counted in the first table that it meets in.
+bucket.  There a short code shows which of them may be near; only those fetch their
+original components and are compared by them.  Each pair is counted in the first
+table that it meets in.
 
 The bits of a table grow with the logarithm of the rows, so buckets stay small,
 and the number of tables follows from the recall that is asked for.
@@ -29,11 +30,13 @@ FIT_ROWS = 10_000           # vectors the rotations are learned on, at most
 RECALL = 0.93               # share of the pairs at cosine SIMILAR that must meet in some table
 BLOCK_ROWS = 2000           # rows of a bucket compared at once
 GROUP_ROWS = 20_000         # rows of small buckets handled together
+CODE_BITS = 256             # bits of the short code that vectors of a bucket are first compared by
+CODE_RECALL = 0.999         # share of the pairs at cosine SIMILAR that the short code must let through
 
 
 def table_shape(rows: int) -> tuple[int, int]:
     """Number of tables and bits of each for so many vectors."""
-    bits = min(60, max(8, math.ceil(math.log2(max(rows, 2))) + 2))
+    bits = min(48, max(8, math.ceil(math.log2(max(rows, 2))) + 2))
     agree = (1 - math.acos(SIMILAR) / math.pi) ** bits
     return math.ceil(math.log(1 - RECALL) / math.log(1 - agree)), bits
 
@@ -57,14 +60,48 @@ def learn_rotations(sample: np.ndarray, number: int, turns: int = 15) -> np.ndar
     return np.hstack(found)
 
 
-def _compare(rows: pd.DataFrame, size: int) -> pd.DataFrame:
+def code_radius(sample: np.ndarray, rotations: np.ndarray) -> int:
+    """Differing bits within which the codes of nearly all pairs at cosine SIMILAR lie.
+
+    Measured on vectors made from the sample: each is turned towards another one
+    until its cosine to its origin is SIMILAR.
+    """
+    random, differing = np.random.default_rng(11), []
+    for _ in range(5):
+        away = sample[random.permutation(len(sample))] + 1e-3 * random.normal(size=sample.shape)
+        away -= (away * sample).sum(axis=1, keepdims=True) * sample
+        away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+        turned = SIMILAR * sample + math.sqrt(1 - SIMILAR ** 2) * away
+        differing.append(((sample @ rotations > 0) != (turned @ rotations > 0)).sum(axis=1))
+    return math.ceil(np.quantile(np.concatenate(differing), CODE_RECALL))
+
+
+def _suspects(rows: pd.DataFrame, radius: int) -> pd.DataFrame:
+    """The rows with a code in their bucket that differs in at most ``radius`` bits."""
+    rows = rows.sort_values(["bucket", "i", "j"], kind="stable", ignore_index=True)
+    marks, side = rows[["bucket", "i", "j"]].to_numpy(), rows["side"].to_numpy()
+    codes = np.frombuffer(b"".join(rows["code"]), np.uint64).reshape(len(rows), -1)
+    whole = marks[:, 1] == marks[:, 2]
+    group = np.cumsum(np.concatenate(([True], (marks[1:] != marks[:-1]).any(axis=1))))
+    near, at, step = np.zeros(len(rows), bool), np.arange(len(rows)), 0
+    while len(at):                                  # each row with the next one, the one after it, ...
+        step += 1
+        at = at[at + step < len(rows)]
+        at = at[group[at] == group[at + step]]
+        pair = at[whole[at] | (side[at] != side[at + step])]
+        pair = pair[np.bitwise_count(codes[pair] ^ codes[pair + step]).sum(axis=1, dtype=np.int64) <= radius]
+        near[pair] = near[pair + step] = True
+    return rows.loc[near, ["group", "bucket", "i", "j", "side", "id"]]
+
+
+def _compare(rows: pd.DataFrame, size: int, bits: int) -> pd.DataFrame:
     """Links of every row, and a smaller row it hangs together with, bucket by bucket."""
-    rows = rows.sort_values(["table", "key", "i", "j"], kind="stable")
+    rows = rows.sort_values(["bucket", "i", "j"], kind="stable")
     ids, weights = rows["id"].to_numpy(), rows["copies"].to_numpy()
-    side, table = rows["side"].to_numpy(), rows["table"].to_numpy()
+    side, table = rows["side"].to_numpy(), rows["bucket"].to_numpy() >> bits
     vectors = np.vstack(rows["vector"].to_numpy()).reshape(-1, size)
-    keys = np.vstack(rows["keys"].to_numpy())
-    marks = rows[["table", "key", "i", "j"]].to_numpy()
+    keys = np.vstack(rows["buckets"].to_numpy())
+    marks = rows[["bucket", "i", "j"]].to_numpy()
     first = np.flatnonzero(np.concatenate(([True], (marks[1:] != marks[:-1]).any(axis=1))))
     links, roots = np.zeros(len(rows), np.int64), ids.copy()
     for a, b in zip(first, np.append(first[1:], len(rows))):
@@ -92,34 +129,46 @@ def _near_of_size(distinct: DataFrame, size: int, n: int, fit_rows: int) -> Data
     """``id, root, links`` of distinct unit vectors that have a near one."""
     tables, bits = table_shape(n)
     sample = distinct.orderBy(F.xxhash64("id")).limit(fit_rows).select("vector").toPandas()["vector"]
-    rotations = learn_rotations(np.vstack(sample.to_numpy()), math.ceil(tables * bits / size))[:, :tables * bits]
-    places = 1 << np.arange(bits, dtype=np.int64)
+    sample = np.vstack(sample.to_numpy())
+    rotations = learn_rotations(sample, math.ceil(max(tables * bits, CODE_BITS) / size))
+    short, rotations = rotations[:, :CODE_BITS], rotations[:, :tables * bits]
+    radius = code_radius(sample, short)
+    places, tops = 1 << np.arange(bits, dtype=np.int64), np.arange(tables, dtype=np.int64) << bits
 
     @F.arrow_udf("array<long>")
-    def codes(vectors: pa.Array) -> pa.Array:
+    def buckets_of(vectors: pa.Array) -> pa.Array:
         signs = (matrix(vectors, size) @ rotations > 0).reshape(-1, tables, bits)
-        return pa.array(list(signs @ places), pa.list_(pa.int64()))
+        return pa.array(list(signs @ places + tops), pa.list_(pa.int64()))
 
-    coded = settle(distinct.withColumn("keys", codes("vector")), "vector-codes")
-    met = coded.select("id", F.posexplode("keys").alias("table", "key"))
-    buckets = settle(met.groupBy("table", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "vector-buckets")
+    @F.arrow_udf("binary")
+    def short_code(vectors: pa.Array) -> pa.Array:
+        return pa.array([c.tobytes() for c in np.packbits(matrix(vectors, size) @ short > 0, axis=1)], pa.binary())
+
+    coded = settle(distinct.withColumns({"buckets": buckets_of("vector"), "code": short_code("vector")}),
+                   "vector-codes")
+    met = coded.select("id", F.explode("buckets").alias("bucket"))
+    shared = settle(met.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "vector-buckets")
     # A large bucket is cut into parts, and each pair of parts is compared by itself.
     parts = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
-    dealt = (met.join(buckets, ["table", "key"])
+    groups = parts_for(max(1, shared.agg(F.sum("n")).first()[0] or 0), GROUP_ROWS)
+    dealt = (met.join(shared, "bucket")
              .withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-             .select("table", "key", "id", F.least("part", "other").alias("i"),
-                     F.greatest("part", "other").alias("j"), (F.col("part") > F.col("other")).cast("int").alias("side")))
-    groups = parts_for(max(1, buckets.agg(F.sum("n")).first()[0] or 0), GROUP_ROWS)
-    together = (dealt.join(coded, "id")
-                .withColumn("group", F.when((F.col("i") == 0) & (F.col("j") == 0), F.pmod(
-                    F.xxhash64("table", "key"), F.lit(groups))).otherwise(F.xxhash64("table", "key", "i", "j"))))
+             .select("bucket", "id", F.least("part", "other").alias("i"),
+                     F.greatest("part", "other").alias("j"), (F.col("part") > F.col("other")).cast("int").alias("side"))
+             .withColumn("group", F.when((F.col("i") == 0) & (F.col("j") == 0), F.pmod(
+                 F.xxhash64("bucket"), F.lit(groups))).otherwise(F.xxhash64("bucket", "i", "j"))))
+
+    def suspects(rows: pd.DataFrame) -> pd.DataFrame:
+        return _suspects(rows, radius)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return _compare(rows, size)
+        return _compare(rows, size, bits)
 
-    return settle(together.groupBy("group").applyInPandas(compare, "id long, root long, links long"),
-                  "vector-links")
+    near = settle(dealt.join(coded.select("id", "code"), "id").groupBy("group").applyInPandas(
+        suspects, "group long, bucket long, i int, j int, side int, id long"), "vector-suspects")
+    return settle(near.join(coded.drop("code"), "id").groupBy("group").applyInPandas(
+        compare, "id long, root long, links long"), "vector-links")
 
 
 def near_vectors(df: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
