@@ -4,7 +4,8 @@ Rows are packed into blocks, and every block of queries meets every block of
 candidates in some task.  There the postings of each term (the rows of the block
 that have it, with their weights) are scattered, times the query's weight, into
 dense score arrays; the best of each block are selected by partition and merged.
-Memory follows the block sizes, not the table.
+Memory follows the block sizes, not the table.  Weights are stored in as few bytes
+as they need, so that large blocks, which have to move less often, stay small.
 """
 
 from __future__ import annotations
@@ -20,13 +21,26 @@ from pyspark.sql import functions as F
 from swingtake.llm.runtime import parts_for, settle, ship_package
 from swingtake.llm.vectors import matrix, usable
 
-QUERY_BLOCK = 1024
-ROW_BLOCK = 4096
-_AT_ONCE = 64               # queries whose scores fit the processor's cache
+QUERY_BLOCK = 8192
+ROW_BLOCK = 16_384
+_CACHED = 2**18             # scores that fit the processor's cache
 
 _BLOCK = "block int, ids binary, rows binary, weights binary"
 
 
+def _smallest(weights: np.ndarray) -> np.ndarray:
+    """The same integers in the narrowest type that holds them."""
+    for kind in ("<i2", "<i4"):
+        if np.abs(weights).max(initial=0) <= np.iinfo(kind).max:
+            return weights.astype(kind)
+    return weights
+
+
+def _stored(buffer: pa.Buffer, rows: int, size: int) -> np.ndarray:
+    """The weights of a block; their type follows from the length of the block."""
+    return np.frombuffer(buffer, f"<i{buffer.size // (rows * size)}").reshape(rows, size)
+
+
 def _pack(size: int, scale: int):
     """Vectors of one task as one block of integer weights, in order of id."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,23 +54,25 @@ def _pack(size: int, scale: int):
         yield pa.RecordBatch.from_pydict({
             "block": pa.array([TaskContext.get().partitionId()], pa.int32()),
             "ids": [ids[order].astype("<i8").tobytes()], "rows": [rows[order].astype("<i8").tobytes()],
-            "weights": [weights.tobytes()]})
+            "weights": [_smallest(weights).tobytes()]})
     return pack
 
 
-def block_scores(queries: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Inner products of integer rows, accumulated term by term."""
-    bound = (np.abs(queries).max(initial=0) * np.abs(weights).max(initial=0)) * queries.shape[1]
-    kind = np.int32 if bound < 2**31 else np.int64
-    queries, postings = queries.astype(kind), np.ascontiguousarray(weights.T.astype(kind))
-    scores = np.zeros((len(queries), len(weights)), kind)
-    for term, weight in enumerate(postings):
-        rows = np.flatnonzero(weight)
+def postings(weights: np.ndarray, kind: type) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each term, the rows that have it and their weights."""
+    return [(rows, weight[rows]) for weight in np.ascontiguousarray(weights.T.astype(kind))
+            for rows in [np.flatnonzero(weight)]]
+
+
+def block_scores(queries: np.ndarray, terms: list[tuple[np.ndarray, np.ndarray]], n: int) -> np.ndarray:
+    """Inner products of integer queries with ``n`` rows, accumulated term by term."""
+    scores = np.zeros((len(queries), n), queries.dtype)
+    for term, (rows, weight) in enumerate(terms):
         some = np.flatnonzero(queries[:, term])
-        if len(rows) == len(weight) and len(some) == len(queries):
+        if len(rows) == n and len(some) == len(queries):
             scores += np.multiply.outer(queries[:, term], weight)
         elif len(rows) and len(some):
-            scores[np.ix_(some, rows)] += np.multiply.outer(queries[some, term], weight[rows])
+            scores[np.ix_(some, rows)] += np.multiply.outer(queries[some, term], weight)
     return scores.astype(np.int64)
 
 
@@ -64,14 +80,18 @@ def _best(size: int, k: int):
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                q_ids, q_rows, q_weights, ids, rows, weights = (
-                    np.frombuffer(c[i].as_buffer(), "<i8") for c in batch.columns)
+                q_ids, q_rows, ids, rows = (np.frombuffer(batch.column(c)[i].as_buffer(), "<i8")
+                                            for c in ("q_ids", "q_rows", "ids", "rows"))
                 n = len(ids)
-                weights, q_weights = weights.reshape(n, size), q_weights.reshape(-1, size)
-                by_row = np.argsort(rows)
-                for at in range(0, len(q_ids), _AT_ONCE):
-                    own = q_rows[at:at + _AT_ONCE]
-                    scores = block_scores(q_weights[at:at + _AT_ONCE], weights)
+                weights = _stored(batch.column("weights")[i].as_buffer(), n, size)
+                q_weights = _stored(batch.column("q_weights")[i].as_buffer(), len(q_ids), size)
+                bound = int(np.abs(q_weights.astype(np.int64)).max()) * int(np.abs(weights.astype(np.int64)).max()) * size
+                kind = np.int32 if bound < 2**31 else np.int64
+                terms, q_weights = postings(weights, kind), q_weights.astype(kind)
+                by_row, step = np.argsort(rows), max(1, _CACHED // n)
+                for at in range(0, len(q_ids), step):
+                    own = q_rows[at:at + step]
+                    scores = block_scores(q_weights[at:at + step], terms, n)
                     # One number orders by score, then by smaller position, that is by id.
                     ranked = scores * n + np.arange(n - 1, -1, -1)
                     place = by_row[np.minimum(np.searchsorted(rows, own, sorter=by_row), n - 1)]
@@ -84,7 +104,7 @@ def _best(size: int, k: int):
                     other = rows[top] != own[query]
                     query, top = query[other], top[other]
                     yield pa.RecordBatch.from_pydict({
-                        "query_row": own[query], "query_id": q_ids[at:at + _AT_ONCE][query],
+                        "query_row": own[query], "query_id": q_ids[at:at + step][query],
                         "id": ids[top], "score": scores[query, top]})
     return best
 
@@ -109,16 +129,19 @@ def top_k(df: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
             continue
         same = rows.where(F.col("size") == size)
         n_blocks = parts_for(n_queries, QUERY_BLOCK)
+        # Fewer rows than the cores could share are cut into smaller blocks.
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        n_rows = max(parts_for(n, ROW_BLOCK), min(parts_for(n, ROW_BLOCK // 8), parts_for(2 * cores, n_blocks)))
         pack = _pack(size, scale)
         queries = settle(same.where("is_query").select("id", "row", "vector").repartition(n_blocks)
                          .mapInArrow(pack, _BLOCK), "top-k-queries")
-        blocks = settle(same.select("id", "row", "vector").repartition(parts_for(n, ROW_BLOCK))
+        blocks = settle(same.select("id", "row", "vector").repartition(n_rows)
                         .mapInArrow(pack, _BLOCK), "top-k-blocks")
         meetings = (blocks.withColumnRenamed("block", "own")
                     .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
                     .join(queries.select("block", *[F.col(c).alias("q_" + c) for c in ("ids", "rows", "weights")]),
                           "block")
-                    .repartition(parts_for(n, ROW_BLOCK) * n_blocks, "block", "own"))
+                    .repartition(n_rows * n_blocks, "block", "own"))
         best = (meetings.select("q_ids", "q_rows", "q_weights", "ids", "rows", "weights")
                 .mapInArrow(_best(size, k), "query_row long, query_id long, id long, score long"))
         found = best if found is None else found.unionByName(best)
