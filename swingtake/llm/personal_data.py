@@ -1,8 +1,8 @@
 """Personal data in whole texts: fixed rules, and a span classifier learned from votes.
 
 Emails, IP addresses, card and phone numbers follow fixed rules.  Longer tokens
-with digits, and whatever stands behind a word like "password:", may be
-credentials or account numbers; regex, gazetteer and context labelers vote on each.  Expectation-maximisation estimates from all
+with digits, tokens that start as well-known credentials do, and whatever stands
+behind a word like "password:", may be credentials or account numbers; regex, gazetteer and context labelers vote on each.  Expectation-maximisation estimates from all
 documents how reliable each labeler is, and the resulting labels train the
 classifier that decides which tokens are spans too.
 """
@@ -42,6 +42,7 @@ ANNOUNCING = ("password", "passwd", "pwd", "token", "secret", "key", "login", "p
 HARMLESS = ("version", "license", "licence", "page", "chapter", "section", "isbn", "figure", "copyright", "year")
 # How well-known credentials start.
 CREDENTIAL_STARTS = ("AKIA", "ASIA", "ghp_", "gho_", "sk-", "sk_", "xoxb-", "xoxp-", "AIza")
+_CREDENTIAL = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:{'|'.join(CREDENTIAL_STARTS)})[A-Za-z0-9+/_-]{{12,}}")
 _LABELERS = 5
 
 Span = tuple[str, int, int]
@@ -93,7 +94,7 @@ def labeler_votes(text: str, start: int, end: int) -> list[int]:
     least = 0 if _is_announced(text, start) else -1
     return [
         1 if 16 <= len(token) < _LONG_TOKEN else least if not 9 <= len(token) < _LONG_TOKEN else 0,
-        1 if letters and letters < len(token) and len(set(token)) >= 9 else least if len(set(token)) < 5 else 0,
+        1 if letters and (letters < len(token) or token.isupper()) and len(set(token)) >= 9 else least if len(set(token)) < 5 else 0,
         1 if any(w in ANNOUNCING for w in words[-2:]) else -1 if any(w in HARMLESS for w in words[-2:]) else 0,
         1 if before.rstrip("\"' ")[-1:] in ("=", ":") else 0,
         1 if token.startswith(CREDENTIAL_STARTS) else 0,
@@ -117,6 +118,10 @@ def other_tokens(text: str, taken: list[Span]) -> list[tuple[str, int, int, int]
         if start < end and _is_announced(text, start) and not any(s < end and start < e for s, e in taken):
             add(start, end)
             taken = sorted([*taken, (start, end)])
+    for m in _CREDENTIAL.finditer(text) if any(s in text for s in CREDENTIAL_STARTS) else ():
+        if not any(s < m.end() and m.start() < e for s, e in taken):
+            add(*m.span())
+            taken = sorted([*taken, m.span()])
     for m in _DIGITS.finditer(text):
         if m.start() < done:
             continue
@@ -214,12 +219,10 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.concat_ws(",", F.nullif("base", F.lit("")), F.nullif(others, F.lit(""))).alias("spans"))
 
 
-def mask(text: str | None, accepted: frozenset[int]) -> str | None:
+def mask(text: str | None, spans: list[Span]) -> str | None:
     """``text`` with every span replaced by its kind in brackets; overlapping spans become one."""
     if not text:
         return text
-    spans = base_spans(text)
-    spans += [t[:3] for t in other_tokens(text, spans) if t[3] in accepted]
     parts, done = [], 0
     for start, end, kind in sorted((s, e, k) for k, s, e in spans):
         if start >= done:
@@ -228,13 +231,37 @@ def mask(text: str | None, accepted: frozenset[int]) -> str | None:
     return "".join(parts) + text[done:]
 
 
-def masked_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Column:
-    """The texts of ``docs`` without the personal data that ``personal_data`` finds."""
+_BASE = -1                  # in place of the votes, for spans of the fixed rules
+_SPANS = "array<struct<kind:string,start:int,end:int,votes:int>>"
+
+
+def masked_documents(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """``docs`` with the kind of each personal datum in its place; other columns, nulls and empty texts stay.
+
+    Texts are searched once: they are stored with all candidates, whose votes
+    decide which of them are masked.
+    """
     ship_package(docs.sparkSession)
-    accepted = frozenset(_accepted(_found(docs, id_column, text_column)))
+
+    @F.arrow_udf(_SPANS)
+    def candidates(texts: pa.Array) -> pa.Array:
+        rows = []
+        for value in texts:
+            text = value.as_py() or ""
+            spans = base_spans(text)
+            rows.append([dict(zip(("kind", "start", "end", "votes"), s))
+                         for s in [*((*b, _BASE) for b in spans), *other_tokens(text, spans)]])
+        return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), *((c, pa.int32()) for c in ("start", "end", "votes"))])))
+
+    found = settle(docs.select(F.struct("*").alias("doc"), candidates(text_column).alias("spans")), "personal-data")
+    votes = F.filter(F.col("spans.votes"), lambda v: v != _BASE)
+    accepted = {_BASE, *_accepted(found.select(votes.alias("patterns")))}
 
     @F.arrow_udf("string")
-    def masked(texts: pa.Array) -> pa.Array:
-        return pa.array((mask(t.as_py(), accepted) for t in texts), pa.string())
+    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([mask(t.as_py(), [(s["kind"], s["start"], s["end"]) for s in some.as_py() if s["votes"] in accepted])
+                         for t, some in zip(texts, spans)], pa.string())
 
-    return masked(text_column)
+    text = F.col("doc").getField(text_column)
+    return found.select(*[masked(text, "spans").alias(c) if c == text_column else F.col("doc").getField(c).alias(c)
+                          for c in docs.columns])
