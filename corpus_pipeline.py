@@ -40,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind; ``n_chars`` follows the new text, and a null text stays null."""
-    text = personal_data.masked_text(docs)
-    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    masked = personal_data.masked_documents(docs)
+    return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
