@@ -26,12 +26,18 @@ PITCH_TYPES = {
 # Quotes are doubled, and every cell is quoted, so a lone carriage return is kept too.
 _CSV = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A file whose cells may hold line breaks is read by one task, so written files stay small.
+RECORDS_PER_FILE = 250_000
 
 
 def write_pitch_csv(pitches: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Write ``pitches`` to a new folder of headed CSV files, columns in the given order."""
+    """Write ``pitches`` to a new folder of headed CSV files, columns in the given order.
+
+    No file has more than ``RECORDS_PER_FILE`` records, however large the partitions are.
+    """
     columns = columns or pitches.columns
-    pitches.select(*[F.col(c).cast("string") for c in columns]).write.options(**_CSV, quoteAll="true").csv(path)
+    (pitches.select(*[F.col(c).cast("string") for c in columns])
+     .write.options(**_CSV, quoteAll="true", maxRecordsPerFile=RECORDS_PER_FILE).csv(path))
 
 
 def _typed(name: str, kind: str) -> Column:

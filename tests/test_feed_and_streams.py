@@ -137,6 +137,15 @@ def test_pitch_csv_returns_every_value(spark):
         assert sorted(map(repr, read.collect())) == sorted(map(repr, clean.collect()))
 
 
+def test_large_partitions_become_several_csv_files(spark):
+    work = tempfile.mkdtemp(prefix="swingtake-csv-", dir="/tmp") + "/csv"
+    write_pitch_csv(spark.range(600_000).coalesce(1).withColumnRenamed("id", "src_order"), work)
+    read = read_pitch_csv(spark, work)
+    per_file = read.groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) > 1 and max(r["count"] for r in per_file) <= 250_000
+    assert read.agg(F.count("src_order"), F.count_distinct("src_order"), F.max("src_order")).first()[:] == (600_000, 600_000, 599_999)
+
+
 def test_csv_files_are_read_by_column_name(spark):
     work = tempfile.mkdtemp(prefix="swingtake-csv-", dir="/tmp")
     # Made-up files: columns in reverse order, one unknown column, one cell missing.
