@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from swingtake.operators.cleaning import first_delivered
+from swingtake.plans import pitch_jobs
 from swingtake.session import FIRST_PARTITIONS, apply_recommended_conf
 from tests.rows import pitch_rows
 
@@ -21,6 +22,15 @@ def test_first_records_are_sorted_only_after_the_shuffle(spark, capsys):
     assert sorted(r["src_order"] for r in first_delivered(rows).collect()) == [1, 2]
 
 
+def test_redelivery_audit_shuffles_once(spark, tmp_path, capsys):
+    rows = [{"pitch_number": 1}, {"pitch_number": 2}, {"pitch_number": 1}, {"pitch_number": 2, "balls": 1}]
+    pitch_rows(spark, rows).write.parquet(f"{tmp_path}/pitches.parquet")
+    audit = pitch_jobs.redelivered_pitches(spark, str(tmp_path))
+    assert steps(audit, capsys) == ["Sort", "Exchange"]
+    assert sorted((r["pitch_number"], r["n_records"], r["n_versions"], r["corrected"]) for r in audit.collect()) == [
+        (1, 2, 1, False), (2, 2, 2, True)]
+
+
 def test_shuffles_start_with_enough_partitions(spark):
     apply_recommended_conf(spark)
     assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= FIRST_PARTITIONS
