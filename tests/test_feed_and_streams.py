@@ -238,6 +238,19 @@ def test_landing_stream_matches_batch_and_survives_restart(spark, valued):
     assert all(found[b] == pytest.approx(batters[b]) for b in batters)
 
 
+def test_pitch_stream_state_holds_no_whole_records(spark):
+    """Long texts, made up for the test, take no room in the state; the first records keep them."""
+    work = tempfile.mkdtemp(prefix="swingtake-stream-", dir="/tmp")
+    rows = pitch_rows(spark, [dict(src_order=i, pitch_number=i) for i in range(200)])
+    text = F.concat(*[F.sha2(F.concat_ws("-", "src_order", F.lit(part)), 512) for part in range(40)])
+    table = rows.withColumn("des", text)
+    _land(spark, table, f"{work}/landing", 0)
+    tables = sj.pitch_landing_job(spark, f"{work}/landing/*", table.schema, f"{work}/t", f"{work}/c")
+    assert _same_rows(sj.first_records_table(tables, table.schema), table)
+    state = [os.path.join(folder, f) for folder, _, files in os.walk(f"{work}/c/firsts/state") for f in files]
+    assert 0 < sum(map(os.path.getsize, state)) < 200 * 40 * 64
+
+
 def test_feed_line_stream_judges_each_line_once(spark):
     """Made-up lines in two files, the second of which lands after a stop."""
     work = tempfile.mkdtemp(prefix="swingtake-stream-", dir="/tmp")
