@@ -34,3 +34,13 @@ def test_redelivery_audit_shuffles_once(spark, tmp_path, capsys):
 def test_shuffles_start_with_enough_partitions(spark):
     apply_recommended_conf(spark)
     assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) >= FIRST_PARTITIONS
+
+
+def test_seasons_are_written_without_a_sort(spark, tmp_path):
+    apply_recommended_conf(spark)
+    spark.sql(f"CREATE TABLE by_season (id BIGINT, season INT) USING parquet PARTITIONED BY (season) LOCATION '{tmp_path}/t'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO by_season SELECT id, CAST(id % 3 AS INT) FROM range(9)").first()[0]
+        assert "Insert" in plan and "Sort" not in plan
+    finally:
+        spark.sql("DROP TABLE by_season")
